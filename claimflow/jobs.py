@@ -155,21 +155,23 @@ def cluster_and_sort(spark: SparkSession, root: str) -> DataFrame:
                            F.spark_partition_id().alias("part_id"))
 
 
-def _staged_all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _staged_all(spark: SparkSession, root: str, run: str) -> dict[str, DataFrame]:
+    """All eight staged entities over enriched lines written once to ``run``."""
     f = _feeds(spark, root, "claim", "patient", "diagnosis", "procedure", "drug", "provider", "plan")
-    lines = J.enrich_claims(f, DEMO_RUN.tenant, DEMO_RUN.batch_id, DEMO_RUN.run_date)
-    return pipeline.stage_all(lines, f["patient"], DEMO_RUN)
+    path = f"{run}/enriched"
+    J.enrich_claims(f, DEMO_RUN.tenant, DEMO_RUN.batch_id, DEMO_RUN.run_date).write.mode("overwrite").parquet(path)
+    return pipeline.stage_all(spark.read.parquet(path), f["patient"], DEMO_RUN)
 
 
 def quarantine_errors(spark: SparkSession, root: str) -> DataFrame:
-    path = run_folder(spark, "quarantine_errors")
-    P.write_errors(P.error_rows(_staged_all(spark, root)), path)
-    return P.read_errors(spark, path, DEMO_RUN.batch_id)
+    run = run_folder(spark, "quarantine_errors")
+    P.write_errors(P.error_rows(_staged_all(spark, root, run)), f"{run}/error")
+    return P.read_errors(spark, f"{run}/error", DEMO_RUN.batch_id)
 
 
 def split_valid(spark: SparkSession, root: str) -> DataFrame:
     parts = []
-    for entity, df in _staged_all(spark, root).items():
+    for entity, df in _staged_all(spark, root, run_folder(spark, "split_valid")).items():
         name = "stage_" + entity
         parts.append(df.agg(
             F.count(F.lit(1)).alias("staged"),

@@ -26,10 +26,23 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A feed stored as a few large row groups scans as a few tasks, and every
+    join and rule pipelined behind the scan would run on those tasks alone.
+    Only then is the scan spread with one round-robin repartition; a scan
+    with enough splits, as any large feed has, is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One feed from a Parquet zone, its columns in feed order."""
+    """One feed from a Parquet zone, its columns in feed order; the claim feed is spread."""
     f = FEEDS[name]
-    return read_table(spark, root, f.table).select(*f.columns)
+    df = read_table(spark, root, f.table).select(*f.columns)
+    return spread(df) if name == "claim" else df
 
 
 def read_feeds(spark: SparkSession, root: str, names=CURATION_FEEDS) -> dict[str, DataFrame]:
