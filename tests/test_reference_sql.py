@@ -1,4 +1,8 @@
-"""Every job with reference SQL returns exactly the rows its SQL states, at sf0.01."""
+"""Every job with reference SQL returns exactly the rows its SQL states.
+
+Jobs run over the sf0.01 tables and over the small odd tables, which carry
+NULLs where the feeds allow them, repeated rows and repeated keys.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +10,17 @@ import pytest
 
 from claimflow import jobs
 from claimflow.reference_sql import QUERIES
-from conftest import assert_same_bag, duck
+from conftest import assert_same_bag, data_dir, duck
 
 JOB_NAMES = {"surrogate_id": "surrogate_ids"}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, JOB_NAMES.get(name, name))(spark, sf001)
-    expected = duck(sf001).sql(QUERIES[name])
+def test_job_matches_reference_sql(spark, folder, name):
+    root = data_dir(folder)
+    df = getattr(jobs, JOB_NAMES.get(name, name))(spark, root)
+    expected = duck(root).sql(QUERIES[name])
     assert len(expected.columns) == len(df.columns)
     # Compare the columns the statement names, in its order.
     got = df.select(*[c for c in expected.columns]).collect()
