@@ -22,8 +22,8 @@ ERRORS_TYPE = ArrayType(ERROR_TYPE, containsNull=False)
 
 AMOUNT_TYPE = DecimalType(18, 2)
 
-# Exactly eight ASCII digits; `\z` so a trailing newline never passes.
-DATE_SHAPE = r"^[0-9]{8}\z"
+# Exactly eight ASCII digits, year 0000 excluded; `\z` so a trailing newline never passes.
+DATE_SHAPE = r"^(?!0000)[0-9]{8}\z"
 YEAR_SHAPE = r"^[0-9]{4}\z"
 # ASCII digits with at most one dot, and at least one digit.
 AMOUNT_SHAPE = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
@@ -63,22 +63,29 @@ def collect(*problems: Column) -> Column:
 
 
 def parse_date(raw) -> Column:
-    """A real calendar date from exactly eight digits ``yyyyMMdd``, year 0001 or later."""
+    """A real calendar date from exactly eight digits ``yyyyMMdd``, year 0001 or later.
+
+    The shape check runs first, so the date parser only sees eight-digit text.
+    """
     raw = _col(raw)
-    parsed = F.try_to_date(raw, "yyyyMMdd")
-    return F.when(raw.rlike(DATE_SHAPE) & (F.year(parsed) >= 1), parsed)
+    return F.when(raw.rlike(DATE_SHAPE), F.try_to_date(raw, "yyyyMMdd"))
 
 
-def date_is_bad(raw) -> Column:
-    """True when text is present but is not a valid date; never NULL."""
+def date_is_bad(raw, value=None) -> Column:
+    """True when text is present but is not a valid date; never NULL.
+
+    ``value`` is the already parsed date of ``raw``, when a projection has it,
+    so the text is not parsed a second time.
+    """
     raw = _col(raw)
-    return raw.isNotNull() & parse_date(raw).isNull()
+    value = parse_date(raw) if value is None else _col(value)
+    return raw.isNotNull() & value.isNull()
 
 
-def date_error(raw, column: str, required: bool) -> Column:
+def date_error(raw, column: str, required: bool, value=None) -> Column:
     """Bad text is always an error; NULL is one only for a required field."""
     raw = _col(raw)
-    bad = error_when(date_is_bad(raw), column, "invalid_date", raw)
+    bad = error_when(date_is_bad(raw, value), column, "invalid_date", raw)
     if not required:
         return bad
     return F.when(raw.isNull(), error(column, "required", raw)).otherwise(bad)

@@ -84,8 +84,9 @@ def _service_dates(start_raw: str = "SVC_FR_DT", to_raw: str = "SVC_TO_DT") -> d
 
 
 def _date_errors(start_raw: str, to_raw: str, to_required: bool):
-    return [rules.date_error(start_raw, start_raw, required=True),
-            rules.date_error(to_raw, to_raw, required=to_required)]
+    """Errors of the two dates, read off the ``start_date`` and ``to_date`` already parsed."""
+    return [rules.date_error(start_raw, start_raw, required=True, value="start_date"),
+            rules.date_error(to_raw, to_raw, required=to_required, value="to_date")]
 
 
 def _system_error(version_col: str) -> Column:
@@ -265,7 +266,7 @@ def stage_claim(lines: DataFrame, params: RunParams) -> DataFrame:
     never = F.lit(False)
     df = _validate(df, [
         rules.error_when(F.col("type").isNull(), "CLAIM_TYP_CD", "unknown_claim_type", F.col("CLAIM_TYP_CD")),
-        rules.date_error("SVC_FR_DT", "SVC_FR_DT", required=True),
+        rules.date_error("SVC_FR_DT", "SVC_FR_DT", required=True, value="start_date"),
         rules.error_when(~rules.facility_type_ok("FCLT_TYP_CD"), "FCLT_TYP_CD", "unknown_facility_type",
                          F.col("FCLT_TYP_CD")),
         rules.error_when(~rules.admission_source_ok("ADMS_SRC_CD") if strict else never, "ADMS_SRC_CD",
@@ -273,7 +274,9 @@ def stage_claim(lines: DataFrame, params: RunParams) -> DataFrame:
         rules.error_when(~rules.admission_type_ok("ADMS_TYP_CD") if strict else never, "ADMS_TYP_CD",
                          "unknown_admission_type", F.col("ADMS_TYP_CD")),
     ], warnings=[
-        rules.date_error(c, c, required=False) for c in ("SVC_TO_DT", "HOSP_ADMT_DT", "HOSP_DISCHG_DT")
+        rules.date_error(raw, raw, required=False, value=value)
+        for raw, value in (("SVC_TO_DT", "end_date"), ("HOSP_ADMT_DT", "admission_date"),
+                           ("HOSP_DISCHG_DT", "discharge_date"))
     ])
     survivor = [F.col("SVC_NBR").try_cast("bigint").asc_nulls_last(), *ascending_text(CLAIM_SOURCE_ORDER)]
     return _finish(df, "claim", ("source_org_oid", "source_consumer_id", "claim_identifier"), survivor, (
