@@ -189,6 +189,14 @@ def curate_batch(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.curate(spark, S.read_feeds(spark, root), DEMO_RUN, f"{out}/tables", f"{out}/work")
 
 
+def curate_batch_resolved(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run with codes resolved against the terminology table; unknown codes are quarantined."""
+    out = run_folder(spark, "curate_batch_resolved")
+    params = E.RunParams(tenant=DEMO_RUN.tenant, batch_id=DEMO_RUN.batch_id, run_date=DEMO_RUN.run_date,
+                         terminology=S.read_terminology(spark, root))
+    return pipeline.curate(spark, S.read_feeds(spark, root), params, f"{out}/tables", f"{out}/work")
+
+
 def check_consumer_contract(spark: SparkSession, root: str) -> DataFrame:
     consumers = C.consumer_rows(P.patient_rows(stage_patient(spark, root)), DEMO_RUN)
     return C.check_consumer_rows(consumers)

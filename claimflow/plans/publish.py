@@ -162,6 +162,18 @@ def write_errors(errors: DataFrame, path: str) -> None:
            .partitionBy("batch_id", "type").parquet(path))
 
 
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                partitions: int | None = None) -> None:
+    """Append ``df`` to a relational table; existing rows are never replaced.
+
+    Each partition opens one connection and inserts in batches, so
+    ``partitions`` bounds how many connections the database sees at once.
+    Use it for the error table or the valid patients (``patient_rows``).
+    """
+    rows = df.coalesce(partitions) if partitions else df
+    rows.write.mode("append").jdbc(url, table, properties=properties or {})
+
+
 def read_errors(spark: SparkSession, path: str, batch_id: str | None = None) -> DataFrame:
     schema = "row_errors string, row_value string, date_created date, batch_id string, type string"
     df = spark.read.schema(schema).parquet(path)
