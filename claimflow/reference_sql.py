@@ -458,7 +458,61 @@ WITH c AS (SELECT *, {TENANT} AS managing_org, {BATCH} AS created_by, {BATCH} AS
     + ["SELECT 'unique:id', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM c GROUP BY id HAVING count(*) > 1)"])
 
 # Query name -> statement.
+ENRICH_CLAIMS = f"""
+SELECT l.*, d.DIAG_SHORT_DESC, p.PRC_SHORT_DESC, p.PRC_TYP_CD, g.MKTED_PROD_NM, g.STRNT_DESC, g.DOSAGE_FORM_NM,
+       g.USC_DESC, r.NPI AS RENDERING_NPI, r.PROVIDER_TYP_ID AS RENDERING_PROVIDER_TYP_ID,
+       r.FIRST_NM AS RENDERING_FIRST_NM, r.LAST_NM AS RENDERING_LAST_NM, f.NPI AS REFERRING_NPI,
+       f.PROVIDER_TYP_ID AS REFERRING_PROVIDER_TYP_ID, f.FIRST_NM AS REFERRING_FIRST_NM,
+       f.LAST_NM AS REFERRING_LAST_NM, pl.IMS_PLN_ID, pl.IMS_PLN_NM, pl.IMS_PAYER_ID, pl.IMS_PAYER_NM,
+       {BATCH} AS batch_id, {TENANT} AS source_org_oid, {RUN_DATE} AS date_created
+FROM {KNOWN} l
+LEFT JOIN {DIAGNOSES} d ON d.DIAG_CD = l.DIAG_CD AND d.DIAG_VERS_TYP_ID = l.DIAG_VERS_TYP_ID
+LEFT JOIN {PROCEDURES} p ON p.PRC_CD = l.PRC_CD AND p.PRC_VERS_TYP_ID = l.PRC_VERS_TYP_ID
+LEFT JOIN {DRUGS} g ON g.NDC_CD = l.NDC_CD
+LEFT JOIN {PROVIDERS} r ON r.PROVIDER_ID = l.RENDERING_PROVIDER_ID
+LEFT JOIN {PROVIDERS} f ON f.PROVIDER_ID = l.REFERRING_PROVIDER_ID
+LEFT JOIN {PLANS} pl ON pl.PLAN_ID = l.PLAN_ID"""
+
+# Distinct (system, code) pairs every claim line asks the terminology for.
+CODE_PAIRS = f"""(
+    SELECT DISTINCT * FROM (
+      SELECT {_system("c.PRC_VERS_TYP_ID", "p.PRC_TYP_CD")} AS code_system_raw, c.PRC_CD AS code_raw
+      FROM claim_lines c LEFT JOIN {PROCEDURES} p ON p.PRC_CD = c.PRC_CD AND p.PRC_VERS_TYP_ID = c.PRC_VERS_TYP_ID
+      WHERE c.PRC_CD IS NOT NULL
+      UNION ALL SELECT {_system("DIAG_VERS_TYP_ID")}, DIAG_CD FROM claim_lines WHERE DIAG_CD IS NOT NULL
+      UNION ALL SELECT 'NDC', NDC_CD FROM claim_lines WHERE NDC_CD IS NOT NULL
+      UNION ALL SELECT 'REV', CLAIM_HOSP_REV_CD FROM claim_lines WHERE CLAIM_HOSP_REV_CD IS NOT NULL))"""
+
+# One term per (system, code): a present description first, then the smallest.
+TERMS = """(
+    SELECT code_system, code, "desc" FROM (
+      SELECT *, row_number() OVER (PARTITION BY code_system, code ORDER BY "desc" ASC NULLS LAST) AS rn
+      FROM code_terms) WHERE rn = 1)"""
+
+LOOKUP_CODES = f"""
+SELECT q.code_system_raw, q.code_raw, CASE WHEN t.code IS NOT NULL THEN q.code_raw END AS code,
+       CASE WHEN t.code IS NOT NULL THEN q.code_system_raw END AS code_system, t."desc" AS "desc",
+       t.code IS NULL AS error
+FROM {CODE_PAIRS} q LEFT JOIN {TERMS} t ON t.code_system = q.code_system_raw AND t.code = q.code_raw"""
+
+LOOKUP_DESCRIPTIONS = f"""
+SELECT q.code_system_raw, q.code_raw, t."desc" AS "desc", t."desc" IS NULL AS warning
+FROM {CODE_PAIRS} q LEFT JOIN {TERMS} t ON t.code_system = q.code_system_raw AND t.code = q.code_raw"""
+
+UNION_DIAGNOSES = f"""
+SELECT {_id("problem", *CLINICAL_KEY)} AS id, source_consumer_id, start_date, code_raw,
+       code_system_std AS code_system, false AS is_admitting, is_valid
+FROM {STAGED_PROBLEM}
+UNION ALL
+SELECT {_id("admitting_diagnosis", *CLINICAL_KEY)} AS id, source_consumer_id, start_date, code_raw,
+       code_system_std AS code_system, true AS is_admitting, is_valid
+FROM {STAGED_ADMITTING}"""
+
 QUERIES = {
+    "enrich_claims": ENRICH_CLAIMS,
+    "lookup_codes": LOOKUP_CODES,
+    "lookup_descriptions": LOOKUP_DESCRIPTIONS,
+    "union_diagnoses": UNION_DIAGNOSES,
     "curated_patient": CURATED_PATIENT,
     "curated_procedure": CURATED_PROCEDURE,
     "curated_procedure_modifier": CURATED_PROCEDURE_MODIFIER,
