@@ -54,48 +54,104 @@ def _distinct_rule(df: DataFrame, column: str, **outputs) -> DataFrame:
     return raw.select("raw", *[expr.alias(name) for name, expr in outputs.items()])
 
 
-# Staged entities.
+# Staged entities. The private builders return whole staged rows, which the
+# curated jobs publish from; each staging job reports the columns below.
+
+STAGED_PATIENT_COLUMNS = ("id", "source_org_oid", "source_consumer_id", "type", "active", "dob_raw", "dob",
+                          "gender_raw", "gender", "is_valid", "errors", "batch_id", "date_created")
+STAGED_PROCEDURE_COLUMNS = ("id", "source_org_oid", "source_consumer_id", "start_date_raw", "start_date",
+                            "to_date_raw", "to_date", "code_raw", "code", "code_system_raw", "code_system",
+                            "revenue_code_raw", "revenue_code", "desc", "source_desc", "mod", "is_valid", "errors",
+                            "batch_id")
+STAGED_DIAGNOSIS_COLUMNS = ("id", "source_org_oid", "source_consumer_id", "start_date_raw", "start_date",
+                            "to_date_raw", "to_date", "code_raw", "code", "code_system_raw", "code_system", "desc",
+                            "source_desc", "is_admitting", "is_valid", "errors", "batch_id")
+STAGED_DRUG_COLUMNS = ("id", "source_org_oid", "source_consumer_id", "start_date_raw", "start_date", "to_date",
+                       "code_raw", "code", "code_system", "desc", "source_desc", "strength", "form",
+                       "classification", "is_valid", "errors", "batch_id")
+STAGED_COST_COLUMNS = ("id", "source_org_oid", "source_consumer_id", "claim_identifier", "service_number",
+                       "paid_amount_raw", "paid_amount", "is_valid", "errors", "batch_id", "date_created")
+STAGED_CLAIM_COLUMNS = ("id", "source_org_oid", "source_consumer_id", "claim_identifier", "service_number",
+                        "payer_id", "plan_id", "type", "sub_type", "start_date", "end_date", "admission_date",
+                        "discharge_date", "facility_type_cd", "place_of_service", "is_valid", "has_warnings",
+                        "batch_id")
+STAGED_PRACTITIONER_COLUMNS = ("source_org_oid", "role", "source_provider_id", "npi", "provider_type_raw",
+                               "provider_type", "claim_identifier", "service_number", "active", "is_valid",
+                               "batch_id")
+
+
+def _staged_patient(spark: SparkSession, root: str) -> DataFrame:
+    return E.stage_patient(S.read_feed(spark, root, "patient"), DEMO_RUN)
+
+
+def _staged_procedure(spark: SparkSession, root: str) -> DataFrame:
+    return E.stage_procedure(_lines(spark, root, "procedure"), DEMO_RUN)
+
+
+def _staged_problem(spark: SparkSession, root: str) -> DataFrame:
+    return E.stage_problem(_lines(spark, root, "diagnosis"), DEMO_RUN)
+
+
+def _staged_admitting_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    return E.stage_admitting_diagnosis(_lines(spark, root), DEMO_RUN)
+
+
+def _staged_drug(spark: SparkSession, root: str) -> DataFrame:
+    return E.stage_drug(_lines(spark, root, "drug"), DEMO_RUN)
+
+
+def _staged_cost(spark: SparkSession, root: str) -> DataFrame:
+    return E.stage_cost(_lines(spark, root), DEMO_RUN)
+
+
+def _staged_claim(spark: SparkSession, root: str) -> DataFrame:
+    return E.stage_claim(_lines(spark, root, "plan"), DEMO_RUN)
+
+
+def _staged_practitioner(spark: SparkSession, root: str) -> DataFrame:
+    return E.stage_practitioner(_lines(spark, root, "provider"), DEMO_RUN)
+
 
 def stage_patient(spark: SparkSession, root: str) -> DataFrame:
-    return E.stage_patient(S.read_feed(spark, root, "patient"), DEMO_RUN)
+    return _staged_patient(spark, root).select(*STAGED_PATIENT_COLUMNS)
 
 
 def stage_procedure(spark: SparkSession, root: str) -> DataFrame:
-    return E.stage_procedure(_lines(spark, root, "procedure"), DEMO_RUN)
+    return _staged_procedure(spark, root).select(*STAGED_PROCEDURE_COLUMNS)
 
 
 def stage_problem(spark: SparkSession, root: str) -> DataFrame:
-    return E.stage_problem(_lines(spark, root, "diagnosis"), DEMO_RUN)
+    return _staged_problem(spark, root).select(*STAGED_DIAGNOSIS_COLUMNS)
 
 
 def stage_admitting_diagnosis(spark: SparkSession, root: str) -> DataFrame:
-    return E.stage_admitting_diagnosis(_lines(spark, root), DEMO_RUN)
+    return _staged_admitting_diagnosis(spark, root).select(*STAGED_DIAGNOSIS_COLUMNS)
 
 
 def stage_drug(spark: SparkSession, root: str) -> DataFrame:
-    return E.stage_drug(_lines(spark, root, "drug"), DEMO_RUN)
+    return _staged_drug(spark, root).select(*STAGED_DRUG_COLUMNS)
 
 
 def stage_cost(spark: SparkSession, root: str) -> DataFrame:
-    return E.stage_cost(_lines(spark, root), DEMO_RUN)
+    return _staged_cost(spark, root).select(*STAGED_COST_COLUMNS)
 
 
 def stage_claim(spark: SparkSession, root: str) -> DataFrame:
-    return E.stage_claim(_lines(spark, root, "plan"), DEMO_RUN)
+    return _staged_claim(spark, root).select(*STAGED_CLAIM_COLUMNS)
 
 
 def stage_practitioner(spark: SparkSession, root: str) -> DataFrame:
-    return E.stage_practitioner(_lines(spark, root, "provider"), DEMO_RUN)
+    return _staged_practitioner(spark, root).select(*STAGED_PRACTITIONER_COLUMNS)
 
 
 def stage_practitioner_role(spark: SparkSession, root: str) -> DataFrame:
-    return E.practitioner_roles(stage_practitioner(spark, root))
+    return E.practitioner_roles(_staged_practitioner(spark, root))
 
 
 def union_diagnoses(spark: SparkSession, root: str) -> DataFrame:
     cols = ("id", "source_consumer_id", "start_date", "code_raw", "code_system", "is_admitting", "is_valid")
-    return stage_problem(spark, root).select(*cols).unionByName(
-        stage_admitting_diagnosis(spark, root).select(*cols))
+    return _staged_problem(spark, root).select(*cols).unionByName(
+        _staged_admitting_diagnosis(spark, root).select(*cols))
 
 
 # Published tables.
@@ -107,17 +163,17 @@ def _publish(spark: SparkSession, name: str, rows: DataFrame, cluster=P.TENANT_P
 
 
 def curated_patient(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "curated_patient", P.patient_rows(stage_patient(spark, root)))
+    return _publish(spark, "curated_patient", P.patient_rows(_staged_patient(spark, root)))
 
 
 def curated_procedure(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "curated_procedure", P.procedure_rows(stage_procedure(spark, root)),
+    return _publish(spark, "curated_procedure", P.procedure_rows(_staged_procedure(spark, root)),
                     sort=P.CLINICAL_SORT)
 
 
 def curated_procedure_modifier(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, "curated_procedure_modifier",
-                    P.procedure_modifier_rows(stage_procedure(spark, root)), sort=P.CLINICAL_SORT)
+                    P.procedure_modifier_rows(_staged_procedure(spark, root)), sort=P.CLINICAL_SORT)
 
 
 def curated_diagnosis(spark: SparkSession, root: str) -> DataFrame:
@@ -127,30 +183,36 @@ def curated_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curated_drug(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "curated_drug", P.drug_rows(stage_drug(spark, root)), sort=P.CLINICAL_SORT)
+    return _publish(spark, "curated_drug", P.drug_rows(_staged_drug(spark, root)), sort=P.CLINICAL_SORT)
 
 
 def curated_cost(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "curated_cost", P.cost_rows(stage_cost(spark, root)), sort=P.CLAIM_SORT)
+    return _publish(spark, "curated_cost", P.cost_rows(_staged_cost(spark, root)), sort=P.CLAIM_SORT)
+
+
+CURATED_CLAIM_COLUMNS = ("id", "source_consumer_id", "source_org_oid", "claim_identifier", "service_number",
+                         "payer_id", "plan_id", "type", "sub_type", "start_date", "end_date", "admission_date",
+                         "discharge_date", "units_of_service", "facility_type_cd", "place_of_service", "batch_id")
 
 
 def curated_claim(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "curated_claim", P.claim_rows(stage_claim(spark, root)), sort=P.CLAIM_SORT)
+    curated = _publish(spark, "curated_claim", P.claim_rows(_staged_claim(spark, root)), sort=P.CLAIM_SORT)
+    return curated.select(*CURATED_CLAIM_COLUMNS)
 
 
 def curated_provider(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "curated_provider", P.provider_rows(stage_practitioner(spark, root)), cluster=("npi",))
+    return _publish(spark, "curated_provider", P.provider_rows(_staged_practitioner(spark, root)), cluster=("npi",))
 
 
 def curated_provider_role(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "curated_provider_role")
-    rows = P.provider_role_rows(stage_practitioner(spark, root))
+    rows = P.provider_role_rows(_staged_practitioner(spark, root))
     P.write_plain(rows, path)
     return spark.read.parquet(path).select(*rows.columns)
 
 
 def cluster_and_sort(spark: SparkSession, root: str) -> DataFrame:
-    laid_out = P.cluster_and_sort(P.procedure_rows(stage_procedure(spark, root)))
+    laid_out = P.cluster_and_sort(P.procedure_rows(_staged_procedure(spark, root)))
     return laid_out.select("id", "source_org_oid", "source_consumer_id", "start_date", "code_system", "code",
                            F.spark_partition_id().alias("part_id"))
 
@@ -198,14 +260,15 @@ def curate_batch_resolved(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_consumer_contract(spark: SparkSession, root: str) -> DataFrame:
-    consumers = C.consumer_rows(P.patient_rows(stage_patient(spark, root)), DEMO_RUN)
+    consumers = C.consumer_rows(P.patient_rows(_staged_patient(spark, root)), DEMO_RUN)
     return C.check_consumer_rows(consumers)
 
 
 # Feeds, lookups and joins.
 
 def feed_plan(spark: SparkSession, root: str) -> DataFrame:
-    return S.plan_feed(S.read_feed(spark, root, "plan"))
+    return S.plan_feed(S.read_feed(spark, root, "plan")).select(
+        "PLAN_ID", "IMS_PLN_ID", "IMS_PLN_NM", "IMS_PAYER_ID", "IMS_PAYER_NM", "org_type", "plan_status")
 
 
 def feed_patient(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +276,8 @@ def feed_patient(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_claim(spark: SparkSession, root: str) -> DataFrame:
-    return S.claim_feed(S.read_feed(spark, root, "claim"), DEMO_RUN.tenant)
+    return S.claim_feed(S.read_feed(spark, root, "claim"), DEMO_RUN.tenant).select(
+        *LINE_KEY, "PATIENT_ID", "PLAN_ID", "source_org_oid")
 
 
 def feed_dimensions(spark: SparkSession, root: str) -> DataFrame:
@@ -233,7 +297,7 @@ def count_orphan_claims(spark: SparkSession, root: str) -> DataFrame:
 
 def join_patient_claims(spark: SparkSession, root: str) -> DataFrame:
     f = _feeds(spark, root, "claim", "patient")
-    return J.known_patient_lines(f["claim"], f["patient"]).select(*CLAIM_COLUMNS)
+    return J.known_patient_lines(f["claim"], f["patient"]).select(*LINE_KEY, "PATIENT_ID", "MONTH_ID")
 
 
 def join_diagnosis(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +315,7 @@ def join_procedure(spark: SparkSession, root: str) -> DataFrame:
 def join_modifiers(spark: SparkSession, root: str) -> DataFrame:
     f = _feeds(spark, root, "claim", "modifier")
     return J.add_modifiers(f["claim"], f["modifier"]).select(
-        *LINE_KEY, *[f"PRC{n}_MODR_CD" for n in range(1, 5)], *[f"PRC{n}_MODR_DESC" for n in range(1, 5)])
+        *LINE_KEY, *[f"PRC{n}_MODR_DESC" for n in range(1, 5)])
 
 
 def join_drug(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +329,7 @@ def join_providers(spark: SparkSession, root: str) -> DataFrame:
     out = J.add_providers(f["claim"], f["provider"], flags=True)
     cols = [*LINE_KEY]
     for role in J.ROLES:
-        cols += [f"{role}_PROVIDER_ID", f"{role}_matched"] + [f"{role}_{a}" for a in J.PROVIDER_ATTRIBUTES]
+        cols += [f"{role}_matched", f"{role}_NPI", f"{role}_PROVIDER_TYP_ID"]
     return out.select(*cols)
 
 
@@ -277,7 +341,8 @@ def join_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_claims(spark: SparkSession, root: str) -> DataFrame:
     f = _feeds(spark, root, "claim", "patient", "diagnosis", "procedure", "drug", "provider", "plan")
-    return J.enrich_claims(f, DEMO_RUN.tenant, DEMO_RUN.batch_id, DEMO_RUN.run_date)
+    return J.enrich_claims(f, DEMO_RUN.tenant, DEMO_RUN.batch_id, DEMO_RUN.run_date).select(
+        *LINE_KEY, "PATIENT_ID", "PRC_TYP_CD", "RENDERING_NPI", "IMS_PAYER_ID", "batch_id", "source_org_oid")
 
 
 def modifier_roles(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +371,7 @@ def limit_claims(spark: SparkSession, root: str, n: int = 1_000_000) -> DataFram
     """The first ``n`` claim lines in a repeatable order: key first, then every column as text."""
     claims = S.read_feed(spark, root, "claim")
     order = ascending_text(LINE_KEY + tuple(c for c in CLAIM_COLUMNS if c not in LINE_KEY))
-    return claims.orderBy(*order).limit(n)
+    return claims.orderBy(*order).limit(n).select(*LINE_KEY, "PATIENT_ID", "SVC_CRGD_AMT")
 
 
 def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:

@@ -210,13 +210,13 @@ FROM {STAGED_COST} WHERE is_valid"""
 
 CURATED_CLAIM = f"""
 SELECT {_id("claim", "source_org_oid", "source_consumer_id", "claim_identifier")} AS id, source_consumer_id,
-       source_org_oid, IMS_PAYER_NM AS payer_name, IMS_PAYER_ID AS payer_id, IMS_PLN_NM AS plan_name,
-       PLAN_ID AS plan_id, claim_identifier, SVC_NBR AS service_number, {_claim_type("CLAIM_TYP_CD")} AS type,
+       source_org_oid, claim_identifier, SVC_NBR AS service_number, IMS_PAYER_ID AS payer_id,
+       PLAN_ID AS plan_id, {_claim_type("CLAIM_TYP_CD")} AS type,
        CASE WHEN HOSP_ADMT_DT IS NOT NULL THEN 'INPATIENT' ELSE 'OUTPATIENT' END AS sub_type,
        {_date("SVC_FR_DT")} AS start_date, {_date("SVC_TO_DT")} AS end_date,
        {_date("HOSP_ADMT_DT")} AS admission_date, {_date("HOSP_DISCHG_DT")} AS discharge_date,
-       UNIT_OF_SVC_AMT AS units_of_service, FCLT_TYP_CD AS facility_type_cd, ADMS_SRC_CD AS admission_source_cd,
-       ADMS_TYP_CD AS admission_type_cd, PLACE_OF_SVC_NM AS place_of_service, {BATCH} AS batch_id
+       UNIT_OF_SVC_AMT AS units_of_service, FCLT_TYP_CD AS facility_type_cd, PLACE_OF_SVC_NM AS place_of_service,
+       {BATCH} AS batch_id
 FROM {STAGED_CLAIM} WHERE is_valid"""
 
 CURATED_PROVIDER = f"""
@@ -339,7 +339,7 @@ DEDUPE_LOOKUPS = "\nUNION ALL ".join(
 
 LINE_KEY = "c.CLAIM_ID, c.SVC_NBR, c.DIAG_CD_POSN_NBR"
 
-JOIN_PATIENT_CLAIMS = f"SELECT {', '.join(CLAIM_COLUMNS)} FROM {KNOWN}"
+JOIN_PATIENT_CLAIMS = f"SELECT CLAIM_ID, SVC_NBR, DIAG_CD_POSN_NBR, PATIENT_ID, MONTH_ID FROM {KNOWN}"
 
 JOIN_DIAGNOSIS = f"""
 SELECT {LINE_KEY}, c.DIAG_CD, c.DIAG_VERS_TYP_ID, d.DIAG_CD IS NOT NULL AS matched, d.DIAG_SHORT_DESC
@@ -360,7 +360,7 @@ SELECT {LINE_KEY}, c.PLAN_ID, p.PLAN_ID IS NOT NULL AS matched, p.IMS_PLN_ID, p.
 FROM claim_lines c LEFT JOIN {PLANS} p ON p.PLAN_ID = c.PLAN_ID"""
 
 JOIN_MODIFIERS = f"""
-SELECT {LINE_KEY}, c.PRC1_MODR_CD, c.PRC2_MODR_CD, c.PRC3_MODR_CD, c.PRC4_MODR_CD,
+SELECT {LINE_KEY},
        m1.PRC_MODR_DESC AS PRC1_MODR_DESC, m2.PRC_MODR_DESC AS PRC2_MODR_DESC,
        m3.PRC_MODR_DESC AS PRC3_MODR_DESC, m4.PRC_MODR_DESC AS PRC4_MODR_DESC
 FROM claim_lines c
@@ -369,10 +369,10 @@ LEFT JOIN {MODIFIERS} m3 ON m3.PRC_MODR_CD = c.PRC3_MODR_CD LEFT JOIN {MODIFIERS
 
 JOIN_PROVIDERS = f"""
 SELECT {LINE_KEY},
-       c.RENDERING_PROVIDER_ID, r.PROVIDER_ID IS NOT NULL AS RENDERING_matched, r.NPI AS RENDERING_NPI,
-       r.PROVIDER_TYP_ID AS RENDERING_PROVIDER_TYP_ID, r.FIRST_NM AS RENDERING_FIRST_NM, r.LAST_NM AS RENDERING_LAST_NM,
-       c.REFERRING_PROVIDER_ID, f.PROVIDER_ID IS NOT NULL AS REFERRING_matched, f.NPI AS REFERRING_NPI,
-       f.PROVIDER_TYP_ID AS REFERRING_PROVIDER_TYP_ID, f.FIRST_NM AS REFERRING_FIRST_NM, f.LAST_NM AS REFERRING_LAST_NM
+       r.PROVIDER_ID IS NOT NULL AS RENDERING_matched, r.NPI AS RENDERING_NPI,
+       r.PROVIDER_TYP_ID AS RENDERING_PROVIDER_TYP_ID,
+       f.PROVIDER_ID IS NOT NULL AS REFERRING_matched, f.NPI AS REFERRING_NPI,
+       f.PROVIDER_TYP_ID AS REFERRING_PROVIDER_TYP_ID
 FROM claim_lines c LEFT JOIN {PROVIDERS} r ON r.PROVIDER_ID = c.RENDERING_PROVIDER_ID
 LEFT JOIN {PROVIDERS} f ON f.PROVIDER_ID = c.REFERRING_PROVIDER_ID"""
 
@@ -381,12 +381,13 @@ SELECT DISTINCT c.PATIENT_ID, c.REFERRING_PROVIDER_ID, f.LAST_NM AS REFERRING_LA
 FROM {KNOWN} c LEFT JOIN {PROVIDERS} f ON f.PROVIDER_ID = c.REFERRING_PROVIDER_ID
 ORDER BY c.REFERRING_PROVIDER_ID ASC NULLS FIRST"""
 
-FEED_PLAN = f"""SELECT {', '.join(PLAN_COLUMNS)}, 'THIRD PARTY CLAIMS AGGREGATOR' AS org_type, true AS plan_status
+FEED_PLAN = f"""SELECT {', '.join(PLAN_COLUMNS[:5])}, 'THIRD PARTY CLAIMS AGGREGATOR' AS org_type, true AS plan_status
 FROM health_plans"""
 
 FEED_PATIENT = f"""SELECT {', '.join(PATIENT_COLUMNS)}, 'MEMBER' AS consumer_type, true AS consumer_status FROM patients"""
 
-FEED_CLAIM = f"SELECT {', '.join(CLAIM_COLUMNS)}, {TENANT} AS source_org_oid FROM claim_lines"
+FEED_CLAIM = (f"SELECT CLAIM_ID, SVC_NBR, DIAG_CD_POSN_NBR, PATIENT_ID, PLAN_ID, {TENANT} AS source_org_oid "
+              "FROM claim_lines")
 
 FEED_DIMENSIONS = """
 SELECT 'procedure' AS feed, count(*) AS row_count, 4 AS column_count FROM procedure_codes
@@ -434,8 +435,9 @@ SELECT CLAIM_ID, SVC_NBR, DIAG_CD_POSN_NBR, copies, MONTH_ID, SVC_CRGD_AMT, PRC_
   FROM claim_lines) WHERE rn = 1"""
 
 LIMIT_CLAIMS = f"""
-SELECT {', '.join(CLAIM_COLUMNS)} FROM claim_lines
-ORDER BY {_asc(("CLAIM_ID", "SVC_NBR", "DIAG_CD_POSN_NBR") + tuple(_REST))} LIMIT 1000000"""
+SELECT CLAIM_ID, SVC_NBR, DIAG_CD_POSN_NBR, PATIENT_ID, SVC_CRGD_AMT FROM (
+  SELECT * FROM claim_lines
+  ORDER BY {_asc(("CLAIM_ID", "SVC_NBR", "DIAG_CD_POSN_NBR") + tuple(_REST))} LIMIT 1000000)"""
 
 HEADER_CONTRACT = f"""
 SELECT file_name, fields = {[*CLAIM_COLUMNS]!r} AS header_ok, CAST(len(fields) AS INTEGER) AS n_fields,
@@ -459,18 +461,11 @@ WITH c AS (SELECT *, {TENANT} AS managing_org, {BATCH} AS created_by, {BATCH} AS
 
 # Query name -> statement.
 ENRICH_CLAIMS = f"""
-SELECT l.*, d.DIAG_SHORT_DESC, p.PRC_SHORT_DESC, p.PRC_TYP_CD, g.MKTED_PROD_NM, g.STRNT_DESC, g.DOSAGE_FORM_NM,
-       g.USC_DESC, r.NPI AS RENDERING_NPI, r.PROVIDER_TYP_ID AS RENDERING_PROVIDER_TYP_ID,
-       r.FIRST_NM AS RENDERING_FIRST_NM, r.LAST_NM AS RENDERING_LAST_NM, f.NPI AS REFERRING_NPI,
-       f.PROVIDER_TYP_ID AS REFERRING_PROVIDER_TYP_ID, f.FIRST_NM AS REFERRING_FIRST_NM,
-       f.LAST_NM AS REFERRING_LAST_NM, pl.IMS_PLN_ID, pl.IMS_PLN_NM, pl.IMS_PAYER_ID, pl.IMS_PAYER_NM,
-       {BATCH} AS batch_id, {TENANT} AS source_org_oid, {RUN_DATE} AS date_created
+SELECT l.CLAIM_ID, l.SVC_NBR, l.DIAG_CD_POSN_NBR, l.PATIENT_ID, p.PRC_TYP_CD, r.NPI AS RENDERING_NPI,
+       pl.IMS_PAYER_ID, {BATCH} AS batch_id, {TENANT} AS source_org_oid
 FROM {KNOWN} l
-LEFT JOIN {DIAGNOSES} d ON d.DIAG_CD = l.DIAG_CD AND d.DIAG_VERS_TYP_ID = l.DIAG_VERS_TYP_ID
 LEFT JOIN {PROCEDURES} p ON p.PRC_CD = l.PRC_CD AND p.PRC_VERS_TYP_ID = l.PRC_VERS_TYP_ID
-LEFT JOIN {DRUGS} g ON g.NDC_CD = l.NDC_CD
 LEFT JOIN {PROVIDERS} r ON r.PROVIDER_ID = l.RENDERING_PROVIDER_ID
-LEFT JOIN {PROVIDERS} f ON f.PROVIDER_ID = l.REFERRING_PROVIDER_ID
 LEFT JOIN {PLANS} pl ON pl.PLAN_ID = l.PLAN_ID"""
 
 # Distinct (system, code) pairs every claim line asks the terminology for.
