@@ -503,6 +503,111 @@ SELECT {_id("admitting_diagnosis", *CLINICAL_KEY)} AS id, source_consumer_id, st
        code_system_std AS code_system, true AS is_admitting, is_valid
 FROM {STAGED_ADMITTING}"""
 
+def _err(cond: str, column: str, rule: str, value: str) -> str:
+    return (f"CASE WHEN {cond} THEN {{'column': '{column}', 'rule': '{rule}', "
+            f"'value': CAST({value} AS VARCHAR)}} END")
+
+
+def _errors(*items: str) -> str:
+    """The failures in rule order, NULLs dropped; an empty list when none failed."""
+    return f"list_filter([{', '.join(items)}], lambda e: e IS NOT NULL)"
+
+
+def _date_err(raw: str, required: bool) -> str:
+    bad = _err(_bad_date(raw), raw, "invalid_date", raw)
+    if not required:
+        return bad
+    return f"coalesce({_err(f'{raw} IS NULL', raw, 'required', 'NULL')}, {bad})"
+
+
+STAGE_PATIENT = f"""
+SELECT {_id("patient", "source_org_oid", "source_consumer_id")} AS id, source_org_oid, source_consumer_id, type,
+       active, dob_raw, dob, gender_raw, gender, is_valid,
+       {_errors(_err("dob IS NULL", "PAT_BRTH_YR_NBR", "invalid_birth_year", "dob_raw"),
+                _err("gender IS NULL", "PAT_GENDER_CD", "not_in_enum", "gender_raw"))} AS errors,
+       {BATCH} AS batch_id, {RUN_DATE} AS date_created
+FROM {STAGED_PATIENT}"""
+
+STAGE_PROCEDURE = f"""
+SELECT {_id("procedure", *CLINICAL_KEY)} AS id, source_org_oid, source_consumer_id,
+       SVC_FR_DT AS start_date_raw, start_date, SVC_TO_DT AS to_date_raw, to_date, code_raw,
+       CASE WHEN code_system_std IS NOT NULL THEN code_raw END AS code, code_system_raw,
+       code_system_std AS code_system, CLAIM_HOSP_REV_CD AS revenue_code_raw, CLAIM_HOSP_REV_CD AS revenue_code,
+       CASE WHEN code_system_std IS NOT NULL THEN 'UNKNOWN' END AS "desc", source_desc,
+       list_filter([PRC1_MODR_CD, PRC2_MODR_CD, PRC3_MODR_CD, PRC4_MODR_CD], lambda m: m IS NOT NULL) AS mod, is_valid,
+       {_errors(_err("code_system_std IS NULL", "PRC_VERS_TYP_ID", "unknown_code_system", "PRC_VERS_TYP_ID"),
+                _date_err("SVC_FR_DT", True), _date_err("SVC_TO_DT", False),
+                _err("code_system_std IS NULL", "PRC_CD", "unknown_code", "PRC_CD"),
+                _err("CLAIM_HOSP_REV_CD IS NULL", "CLAIM_HOSP_REV_CD", "required", "CLAIM_HOSP_REV_CD"))} AS errors,
+       {BATCH} AS batch_id
+FROM {STAGED_PROCEDURE}"""
+
+
+def _stage_diagnosis(staged: str, entity: str, code: str, version: str, start: str, end: str,
+                     end_required: bool, admitting: str) -> str:
+    return f"""
+SELECT {_id(entity, *CLINICAL_KEY)} AS id, source_org_oid, source_consumer_id, {start} AS start_date_raw,
+       start_date, {end} AS to_date_raw, to_date, code_raw,
+       CASE WHEN code_system_std IS NOT NULL THEN code_raw END AS code, code_system_raw,
+       code_system_std AS code_system, CASE WHEN code_system_std IS NOT NULL THEN 'UNKNOWN' END AS "desc",
+       source_desc, {admitting} AS is_admitting, is_valid,
+       {_errors(_err("code_system_std IS NULL", version, "unknown_code_system", version),
+                _date_err(start, True), _date_err(end, end_required),
+                _err("code_system_std IS NULL", code, "unknown_code", code))} AS errors,
+       {BATCH} AS batch_id
+FROM {staged}"""
+
+
+STAGE_PROBLEM = _stage_diagnosis(STAGED_PROBLEM, "problem", "DIAG_CD", "DIAG_VERS_TYP_ID", "SVC_FR_DT",
+                                 "SVC_TO_DT", False, "false")
+STAGE_ADMITTING_DIAGNOSIS = _stage_diagnosis(STAGED_ADMITTING, "admitting_diagnosis", "ADMS_DIAG_CD",
+                                             "ADMS_DIAG_VERS_TYP_ID", "HOSP_ADMT_DT", "HOSP_DISCHG_DT", True, "true")
+
+STAGE_DRUG = f"""
+SELECT {_id("drug", *CLINICAL_KEY)} AS id, source_org_oid, source_consumer_id, SVC_FR_DT AS start_date_raw,
+       start_date, to_date, code_raw, code_raw AS code, 'NDC' AS code_system, 'UNKNOWN' AS "desc", source_desc,
+       strength, form, classification, is_valid,
+       {_errors(_date_err("SVC_FR_DT", True), _date_err("SVC_TO_DT", False))} AS errors, {BATCH} AS batch_id
+FROM {STAGED_DRUG}"""
+
+STAGE_COST = f"""
+SELECT {_id("cost", *COST_KEY)} AS id, source_org_oid, source_consumer_id, claim_identifier, service_number,
+       paid_amount_raw, paid_amount, is_valid,
+       {_errors(_err("paid_amount IS NULL", "SVC_CRGD_AMT", "invalid_amount", "paid_amount_raw"))} AS errors,
+       {BATCH} AS batch_id, {RUN_DATE} AS date_created
+FROM {STAGED_COST}"""
+
+STAGE_CLAIM = f"""
+SELECT {_id("claim", "source_org_oid", "source_consumer_id", "claim_identifier")} AS id, source_org_oid,
+       source_consumer_id, claim_identifier, SVC_NBR AS service_number, IMS_PAYER_ID AS payer_id,
+       PLAN_ID AS plan_id, {_claim_type("CLAIM_TYP_CD")} AS type,
+       CASE WHEN HOSP_ADMT_DT IS NOT NULL THEN 'INPATIENT' ELSE 'OUTPATIENT' END AS sub_type,
+       {_date("SVC_FR_DT")} AS start_date, {_date("SVC_TO_DT")} AS end_date,
+       {_date("HOSP_ADMT_DT")} AS admission_date, {_date("HOSP_DISCHG_DT")} AS discharge_date,
+       FCLT_TYP_CD AS facility_type_cd, PLACE_OF_SVC_NM AS place_of_service, is_valid,
+       ({_bad_date("SVC_TO_DT")} OR {_bad_date("HOSP_ADMT_DT")} OR {_bad_date("HOSP_DISCHG_DT")}) AS has_warnings,
+       {BATCH} AS batch_id
+FROM {STAGED_CLAIM}"""
+
+STAGE_PRACTITIONER = f"""
+SELECT {TENANT} AS source_org_oid, role, source_provider_id, npi, provider_type_raw, provider_type,
+       CLAIM_ID AS claim_identifier, SVC_NBR AS service_number, true AS active,
+       provider_type IS NOT NULL AS is_valid, {BATCH} AS batch_id
+FROM {PRACTITIONERS}"""
+
+# Statements whose results hold error lists (lists of structs); compared by the
+# tests only, as not every comparison of results handles nested values.
+ERROR_LIST_QUERIES = {
+    "stage_claim": STAGE_CLAIM,
+    "stage_practitioner": STAGE_PRACTITIONER,
+    "stage_patient": STAGE_PATIENT,
+    "stage_procedure": STAGE_PROCEDURE,
+    "stage_problem": STAGE_PROBLEM,
+    "stage_admitting_diagnosis": STAGE_ADMITTING_DIAGNOSIS,
+    "stage_drug": STAGE_DRUG,
+    "stage_cost": STAGE_COST,
+}
+
 QUERIES = {
     "enrich_claims": ENRICH_CLAIMS,
     "lookup_codes": LOOKUP_CODES,

@@ -9,18 +9,21 @@ from __future__ import annotations
 import pytest
 
 from claimflow import jobs
-from claimflow.reference_sql import QUERIES
+from claimflow.reference_sql import ERROR_LIST_QUERIES, QUERIES
 from conftest import assert_same_bag, data_dir, duck
 
 JOB_NAMES = {"surrogate_id": "surrogate_ids"}
 
 
+ALL = {**QUERIES, **ERROR_LIST_QUERIES}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("name", sorted(ALL))
 def test_job_matches_reference_sql(spark, folder, name):
     root = data_dir(folder)
     df = getattr(jobs, JOB_NAMES.get(name, name))(spark, root)
-    expected = duck(root).sql(QUERIES[name])
+    expected = duck(root).sql(ALL[name])
     assert len(expected.columns) == len(df.columns)
     # Compare the columns the statement names, in its order.
     got = df.select(*[c for c in expected.columns]).collect()
