@@ -21,6 +21,7 @@ from claimflow.operators import entities as E
 from claimflow.operators import mapping as M
 from claimflow.operators import terminology as T
 from claimflow.operators.dedupe import ascending_text, lookup_key_counts
+from claimflow.operators.limits import first_rows
 from claimflow.plans import checks as C
 from claimflow.plans import pipeline
 from claimflow.plans import publish as P
@@ -371,7 +372,8 @@ def limit_claims(spark: SparkSession, root: str, n: int = 1_000_000) -> DataFram
     """The first ``n`` claim lines in a repeatable order: key first, then every column as text."""
     claims = S.read_feed(spark, root, "claim")
     order = ascending_text(LINE_KEY + tuple(c for c in CLAIM_COLUMNS if c not in LINE_KEY))
-    return claims.orderBy(*order).limit(n).select(*LINE_KEY, "PATIENT_ID", "SVC_CRGD_AMT")
+    first = first_rows(claims, order, n, f"{run_folder(spark, 'limit_claims')}/ranged")
+    return first.select(*LINE_KEY, "PATIENT_ID", "SVC_CRGD_AMT")
 
 
 def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import entities as E
 from claimflow.operators import enrich as J
+from claimflow.operators.dedupe import ascending_text
+from claimflow.operators.limits import first_rows
 from claimflow.plans import pipeline
 from claimflow.plans import publish as P
 from claimflow.sources import feeds as S
@@ -184,3 +186,15 @@ def test_terminology_table_resolves_codes_and_misses_are_errors(spark, odd, feed
     assert resolved == known
     missing = drugs.filter(F.col("code").isNull()).select(F.expr("exists(errors, e -> e.rule = 'unknown_code')"))
     assert all(r[0] for r in missing.collect())
+
+
+@pytest.mark.parametrize("n", [1, 7, 50, 199, 200, 1000])
+def test_first_rows_equal_a_full_sort(spark, tmp_path, n):
+    # Made-up rows: repeated keys, exact repeats and NULLs in the order columns.
+    rows = [(f"k{i % 37:02d}", None if i % 11 == 0 else str(i % 5), str(i)) for i in range(190)]
+    rows += [("k00", None, "0")] * 10
+    df = spark.createDataFrame(rows, "a string, b string, c string").repartition(6)
+    order = ascending_text(("a", "b", "c"))
+    want = sorted(rows, key=lambda r: (r[0], r[1] is None, r[1] or "", r[2]))[:n]
+    got = first_rows(df, order, n, str(tmp_path / "ranged"), partitions=5).collect()
+    assert bag(got) == bag(want)
