@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions import rules
@@ -20,7 +20,7 @@ from claimflow.operators import enrich as J
 from claimflow.operators import entities as E
 from claimflow.operators import mapping as M
 from claimflow.operators import terminology as T
-from claimflow.operators.dedupe import ascending_text, lookup_key_counts
+from claimflow.operators.dedupe import ascending_text, count_and_first, lookup_key_counts
 from claimflow.operators.limits import first_rows
 from claimflow.plans import checks as C
 from claimflow.plans import pipeline
@@ -358,8 +358,10 @@ def distinct_referrals(spark: SparkSession, root: str) -> DataFrame:
     f = _feeds(spark, root, "claim", "patient", "provider")
     lines = J.add_providers(J.known_patient_lines(f["claim"], f["patient"]), f["provider"],
                             attributes=("LAST_NM",))
+    # The order is total, so range partitioning can split a provider who refers a large share of patients.
     return (lines.select("PATIENT_ID", "REFERRING_PROVIDER_ID", "REFERRING_LAST_NM").distinct()
-                 .orderBy(F.col("REFERRING_PROVIDER_ID").asc_nulls_first()))
+                 .orderBy(F.col("REFERRING_PROVIDER_ID").asc_nulls_first(), F.col("PATIENT_ID").asc_nulls_first(),
+                          F.col("REFERRING_LAST_NM").asc_nulls_first()))
 
 
 def stamp_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -377,14 +379,10 @@ def limit_claims(spark: SparkSession, root: str, n: int = 1_000_000) -> DataFram
 
 
 def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """One survivor per claim line key with the key's row count, in one aggregation."""
     claims = S.read_feed(spark, root, "claim")
     rest = [c for c in CLAIM_COLUMNS if c not in LINE_KEY]
-    by_key = Window.partitionBy(*LINE_KEY)
-    ranked = claims.withColumns({
-        "copies": F.count(F.lit(1)).over(by_key),
-        "_rank": F.row_number().over(by_key.orderBy(*ascending_text(rest))),
-    })
-    return ranked.filter(F.col("_rank") == 1).select(*LINE_KEY, "copies", "MONTH_ID", "SVC_CRGD_AMT", "PRC_CD")
+    return count_and_first(claims, LINE_KEY, rest, ("MONTH_ID", "SVC_CRGD_AMT", "PRC_CD"))
 
 
 def lookup_codes(spark: SparkSession, root: str) -> DataFrame:

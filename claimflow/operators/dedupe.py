@@ -36,6 +36,28 @@ def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> Da
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def text_order(cols: Iterable[str]) -> Column:
+    """A struct ordering rows by ``cols`` as text, ascending, NULLs last, column by column.
+
+    Each column becomes a pair (is NULL, value), so a NULL sorts after every
+    value and two NULLs tie; the struct compares pair by pair.
+    """
+    return F.struct(*[F.struct(F.col(c).isNull().alias(f"n{i}"), F.col(c).cast("string").alias(f"v{i}"))
+                      for i, c in enumerate(cols)])
+
+
+def count_and_first(df: DataFrame, key: Sequence[str], order_cols: Sequence[str],
+                    keep: Sequence[str]) -> DataFrame:
+    """Per key: its row count and the ``keep`` columns of its first row under ``order_cols``.
+
+    One aggregation does both, with a partial aggregation before the shuffle,
+    so a key repeated on a large share of all rows costs one row per map task.
+    """
+    first = F.min_by(F.struct(*keep), text_order(order_cols)).alias("_first")
+    out = df.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), first)
+    return out.select(*key, "copies", *[F.col(f"_first.{c}").alias(c) for c in keep])
+
+
 def dedupe_feed(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key of a lookup feed: the row whose other columns are smallest as text."""
     rest = [c for c in df.columns if c not in key]

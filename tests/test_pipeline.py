@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import entities as E
 from claimflow.operators import enrich as J
-from claimflow.operators.dedupe import ascending_text
+from claimflow.operators.dedupe import ascending_text, count_and_first
 from claimflow.operators.limits import first_rows
 from claimflow.plans import pipeline
 from claimflow.plans import publish as P
@@ -198,3 +198,12 @@ def test_first_rows_equal_a_full_sort(spark, tmp_path, n):
     want = sorted(rows, key=lambda r: (r[0], r[1] is None, r[1] or "", r[2]))[:n]
     got = first_rows(df, order, n, str(tmp_path / "ranged"), partitions=5).collect()
     assert bag(got) == bag(want)
+
+
+def test_count_and_first_orders_text_with_nulls_last(spark):
+    # Made-up rows: one key repeated with NULLs and ties in the order columns.
+    rows = [("k", None, "b", "r1"), ("k", "a", None, "r2"), ("k", "a", "c", "r3"), ("k", "a", "c", "r3"),
+            ("j", None, None, "r4"), (None, "z", "z", "r5"), (None, "y", "z", "r6")]
+    df = spark.createDataFrame(rows, "key string, o1 string, o2 string, v string").repartition(3)
+    got = {r["key"]: (r["copies"], r["v"]) for r in count_and_first(df, ("key",), ("o1", "o2"), ("v",)).collect()}
+    assert got == {"k": (4, "r3"), "j": (1, "r4"), None: (2, "r6")}
