@@ -96,6 +96,19 @@ def known_patient_lines(claims: DataFrame, patients: DataFrame) -> DataFrame:
     return claims.join(patients.select("PATIENT_ID"), on="PATIENT_ID", how="left_semi")
 
 
+KNOWN_FLAG = "known_patient"
+
+
+def flag_known_patient(claims: DataFrame, patients: DataFrame, flag: str = KNOWN_FLAG) -> DataFrame:
+    """Every claim line with ``flag`` true when its patient is in the patient feed.
+
+    The patient ids are made distinct first, so the left join keeps each line
+    once; filtering on the flag gives the known lines, its negation the orphans.
+    """
+    ids = patients.select("PATIENT_ID").distinct().withColumn(flag, F.lit(True))
+    return claims.join(ids, on="PATIENT_ID", how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
 def orphan_lines(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Claim lines whose patient is not in the patient feed."""
     return claims.join(patients.select("PATIENT_ID"), on="PATIENT_ID", how="left_anti")
@@ -147,6 +160,22 @@ def enrich_claims(feeds: dict[str, DataFrame], tenant: str, batch_id: str | None
     The modifier descriptions are left out: no entity reads them.
     """
     lines = known_patient_lines(feeds["claim"], feeds["patient"])
+    return _add_lookups(lines, feeds, tenant, batch_id, run_date)
+
+
+def enrich_flagged_claims(feeds: dict[str, DataFrame], tenant: str, batch_id: str | None,
+                          run_date: dt.date) -> DataFrame:
+    """Every claim line enriched as in ``enrich_claims``, orphans included and flagged by ``KNOWN_FLAG``.
+
+    A run writes this once: the entities read the known lines, and the
+    orphan count comes from the same write instead of a second claim scan.
+    """
+    lines = flag_known_patient(feeds["claim"], feeds["patient"])
+    return _add_lookups(lines, feeds, tenant, batch_id, run_date)
+
+
+def _add_lookups(lines: DataFrame, feeds: dict[str, DataFrame], tenant: str, batch_id: str | None,
+                 run_date: dt.date) -> DataFrame:
     lines = add_diagnosis(lines, feeds["diagnosis"])
     lines = add_procedure(lines, feeds["procedure"])
     lines = add_drug(lines, feeds["drug"])
