@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -28,3 +28,42 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs, under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/claimflow-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, on whatever file system holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+class Workspace:
+    """Tables that a run writes to the shared folder to cut its lineage.
+
+    A step that reads a written table never recomputes what came before it,
+    so losing an executor costs one step at most. ``finish`` writes the run's
+    result apart from the working tables and removes those.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = run_folder(spark, name)
+        self._made: list[str] = []
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once and return it as read back."""
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        self._made.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Write the result, remove the working tables, and return the result as read back."""
+        path = f"{self.root}-result"
+        df.write.parquet(path)
+        self.discard()
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def discard(self) -> None:
+        """Remove the tables written by ``save``."""
+        while self._made:
+            remove_folder(self.spark, self._made.pop())
