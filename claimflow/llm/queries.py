@@ -3,11 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimflow.llm import packing, warc
 from claimflow.llm.near_duplicates import near_duplicates
+from claimflow.llm.repeated_lines import remove_repeated_lines
+from claimflow.session import Workspace
 from claimflow.sources.feeds import read_table
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of three lines and more that stand in an earlier one."""
+    return remove_repeated_lines(read_table(spark, root, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near copies: 85 % of their three-word shingles in common."""
     return near_duplicates(read_table(spark, root, "documents"), shingle_words=3, similarity_percent=85)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every token piece of every document lies in sequences of 1024, with a checksum of its ids."""
+    work = Workspace(spark, "packing")
+    pieces = packing.token_pieces(work, read_table(spark, root, "documents"))
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return work.finish(packing.place_pieces(checked).select(
+        F.col("id").alias("doc_id"), "start", "length", "ids_crc32", F.col("tokens").alias("doc_tokens"),
+        "sequence_id", "offset"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC archives and list every record as read back from them."""
+    work = Workspace(spark, "archives")
+    index = warc.write_archives(read_table(spark, root, "pages"), work)
+    return work.finish(warc.read_records(index, with_payload=False).drop("payload"))
