@@ -52,7 +52,7 @@ class Workspace:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and return it as read back."""
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         self._made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
