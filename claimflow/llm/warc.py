@@ -94,7 +94,7 @@ def _write(folder: str, date: str):
                 if out is None:
                     store, path = _open(uri)
                     store.create_dir(path.rpartition("/")[0], recursive=True)
-                    out = store.open_output_stream(path)
+                    out = store.open_output_stream(path, compression=None)
                 rows = []
                 for page_id, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                     payload = (html or "").encode()
