@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimflow.llm import packing, warc
 from claimflow.llm.near_duplicates import near_duplicates
 from claimflow.llm.repeated_lines import remove_repeated_lines
+from claimflow.llm.vector_search import top_k
 from claimflow.session import Workspace
 from claimflow.sources.feeds import read_table
 
@@ -37,3 +38,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     work = Workspace(spark, "archives")
     index = warc.write_archives(read_table(spark, root, "pages"), work)
     return work.finish(warc.read_records(index, with_payload=False).drop("payload"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is a multiple of 20."""
+    vectors = read_table(spark, root, "embeddings")
+    return top_k(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
