@@ -11,11 +11,11 @@ the register-wise extreme of the sketches, so parts can be sketched apart.
    likelihood, and pairs far below the threshold are dropped.
 4. The rest are confirmed on their full shingle sets.
 
-A band shared by very many documents never yields all its pairs. In each round
-every document is compared with a few pivots of its band, documents already
-linked to a pivot's component are skipped, and the pivots then leave the band.
-Rounds go on until no band holds documents of two components, so no link that a
-band offers is lost.
+A band shared by very many documents never yields all its pairs. Every document is
+first compared with one pivot, the smallest id it shares a band with, which joins most
+groups of copies. Bands that still hold documents of two components are then compared
+inside the tasks, in blocks of bounded size, and only confirmed links leave a task. No
+link that a band offers is lost, unless its documents are already in one component.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from claimflow.session import Workspace
 BASE = 1.001
 RATE = 20.0
 ROWS = 5
-PIVOTS = 8
+BLOCK_ROWS = 512
 
 SKETCH_SCHEMA = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, registers binary, bands array<bigint>"
 
@@ -120,37 +120,103 @@ def _sets(words: int):
     return run
 
 
-def estimate(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
-    """Most likely Jaccard similarity of set pairs, from their registers and set sizes."""
-    above, below = (left > right).sum(axis=1), (left < right).sum(axis=1)
-    equal = left.shape[1] - above - below
+def reaches(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, least: float) -> np.ndarray:
+    """Whether the most likely Jaccard similarity of set pairs is ``least`` or more.
+
+    Registers above, below and equal to their counterparts have known chances, given the
+    similarity and the set sizes. That likelihood has one peak, so its slope at ``least``
+    tells on which side the peak lies.
+    """
+    above, below = (left > right).sum(axis=-1), (left < right).sum(axis=-1)
+    equal = left.shape[-1] - above - below
     u, v = n_left / (n_left + n_right), n_right / (n_left + n_right)
 
     def chance(x):
-        return -np.log1p(-np.clip(x, 0, 1) * (BASE - 1) / BASE) / math.log(BASE)
+        return -np.log1p(-np.clip(x, 1e-9, 1) * (BASE - 1) / BASE) / math.log(BASE)
 
     def likelihood(j):
         a, b = chance(u - v * j), chance(v - u * j)
-        tiny = 1e-12
-        return above * np.log(a + tiny) + below * np.log(b + tiny) + equal * np.log(np.maximum(1 - a - b, tiny))
+        return above * np.log(a) + below * np.log(b) + equal * np.log(np.maximum(1 - a - b, 1e-9))
+
+    return likelihood(least + 1e-4) >= likelihood(least - 1e-4)
 
-    low, high = np.zeros(len(u)), np.minimum(u / v, v / u)
-    for _ in range(30):  # the likelihood has one peak: keep the better two thirds
-        a, b = low + (high - low) / 3, high - (high - low) / 3
-        up = likelihood(a) < likelihood(b)
-        low, high = np.where(up, a, low), np.where(up, high, b)
-    return (low + high) / 2
+
+def _registers_of(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
 
 
 def _plausible(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            sides = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(batch.num_rows, -1)
-                     for c in ("registers_a", "registers_b")]
-            sizes = [batch[c].to_numpy().astype(float) for c in ("n_a", "n_b")]
-            yield batch.select(["a", "b"]).filter(pa.array(estimate(*sides, *sizes) >= least))
+            if batch.num_rows:
+                sizes = [batch[c].to_numpy().astype(float) for c in ("n_a", "n_b")]
+                near = reaches(_registers_of(batch["registers_a"]), _registers_of(batch["registers_b"]), *sizes, least)
+                yield batch.select(["a", "b"]).filter(pa.array(near))
+    return run
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each (band, block, asks) of a sorted partition, which is never held whole."""
+    kept: list[pa.Table] = []
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        keys = np.stack([table[c].to_numpy() for c in ("band", "block", "asking")])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), table.num_rows]
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            part = table.slice(start, stop - start)
+            if kept and part.num_rows and any(kept[-1][c][0] != part[c][0] for c in ("band", "block", "asking")):
+                yield pa.concat_tables(kept)
+                kept = []
+            if part.num_rows:
+                kept.append(part)
+    if kept:
+        yield pa.concat_tables(kept)
+
+
+def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows that ask, rows that answer, and every row's component."""
+    asks = table["asks"].to_numpy()
+    return np.flatnonzero(asks), np.flatnonzero(~asks), table["component"].to_numpy()
+
+
+def _plausible_members(least: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _by_block(batches):
+            asking, others, component = _sides(table)
+            values, sizes = _registers_of(table["registers"]), table["n"].to_numpy().astype(float)
+            near = np.zeros(table.num_rows, bool)
+            for i in asking.tolist():
+                apart = others[component[others] != component[i]]
+                found = apart[reaches(values[apart], values[i], sizes[apart], sizes[i], least)]
+                near[found] = True
+                near[i] |= len(found) > 0
+            yield from table.drop(["registers", "n"]).filter(pa.array(near)).combine_chunks().to_batches()
+    return run
+
+
+def _block_links(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _by_block(batches):
+            asking, others, component = _sides(table)
+            ids, sets = table["id"].to_numpy(), table["shingles"].combine_chunks()
+            offsets, values = sets.offsets.to_numpy(), sets.values.to_numpy()
+            sizes = np.diff(offsets)
+            # An inverted index of the answering rows: shingles in order, each with its row.
+            held = np.concatenate([values[offsets[j]:offsets[j + 1]] for j in others.tolist()] or [values[:0]])
+            owner = np.repeat(np.arange(len(others)), sizes[others])
+            order = np.argsort(held, kind="stable")
+            held, owner = held[order], owner[order]
+            links: list[tuple[int, int]] = []
+            for i in asking.tolist():
+                own = values[offsets[i]:offsets[i + 1]]
+                low, high = np.searchsorted(held, own), np.searchsorted(held, own, "right")
+                counts = high - low
+                at = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+                shared = np.bincount(owner[at], minlength=len(others))
+                linked = (shared * 100 >= (sizes[others] + len(own) - shared) * percent) & (component[others] != component[i])
+                links += [(int(ids[i]), int(j)) for j in ids[others[linked]]]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
     return run
 
 
@@ -178,52 +244,56 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     nodes = work.save(usable.groupBy(*key).agg(
         F.min("id").alias("id"), F.first("registers").alias("registers"), F.first("bands").alias("bands")), "nodes")
 
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        """Those of the pairs (a, b) that are similar enough on their full sets."""
-        def side(x: str) -> DataFrame:
-            return nodes.select(F.col("id").alias(x), F.col("registers").alias(f"registers_{x}"),
-                                F.col("n_shingles").alias(f"n_{x}"))
-        sized = pairs.join(side("a"), "a").join(side("b"), "b").filter(
-            F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * similarity_percent)
-        likely = work.save(sized.mapInArrow(_plausible(similarity - 6 * spread), "a bigint, b bigint").distinct(),
-                           f"likely-{name}")
-        ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = work.save(source.join(ids, "id", "left_semi").mapInArrow(
-            _sets(shingle_words), "id bigint, shingles array<bigint>"), f"sets-{name}")
-        both = (likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-                      .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
-        shared = F.size(F.array_intersect("x", "y"))
-        return work.save(both.withColumn("shared", shared).filter(
-            F.col("shared") * 100 >= (F.size("x") + F.size("y") - F.col("shared")) * similarity_percent)
-            .select("a", "b"), f"links-{name}")
+    least = similarity - 6 * spread
+
+    def sets_of(ids: DataFrame, name: str) -> DataFrame:
+        return work.save(source.join(ids, "id", "left_semi").mapInArrow(
+            _sets(shingle_words), "id bigint, shingles array<bigint>"), name)
 
     banded = nodes.select("id", F.explode("bands").alias("band"))
-    shared_bands = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
-    members = work.save(banded.join(shared_bands.drop("last"), "band"), "members-0")
-    firsts = members.groupBy(F.col("id").alias("b")).agg(F.min("pivot").alias("a")).filter("a < b")
-    links = confirmed(firsts, "0")
-    labels = work.save(connected_components(work, links, "components-0"), "labels-0")
-    members, turn = members.drop("pivot"), 0
-    while True:
-        turn += 1
-        labelled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        open_bands = labelled.groupBy("band").agg(
-            F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("band")
-        members = work.save(labelled.join(open_bands, "band", "left_semi"), f"members-{turn}")
-        if members.isEmpty():
-            break
-        pivots = members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("slot")).agg(
-            F.min(F.struct("id", "component")).alias("pivot")).select(
-            "band", F.col("pivot.id").alias("pivot"), F.col("pivot.component").alias("of"))
-        pivots = work.save(pivots, f"pivots-{turn}")
-        pairs = members.join(pivots, "band").filter("component != of").select(
-            F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        found = confirmed(pairs, str(turn))
-        links = work.save(links.union(found), f"all-links-{turn}")
-        if not found.isEmpty():
-            labels = work.save(connected_components(work, links, f"components-{turn}"), f"labels-{turn}")
-        members = members.drop("component").join(
-            pivots.select("band", F.col("pivot").alias("id")), ["band", "id"], "left_anti")
+    shared = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
+    members = work.save(banded.join(shared.drop("last"), "band"), "members")
+
+    def side(x: str) -> DataFrame:
+        return nodes.select(F.col("id").alias(x), F.col("registers").alias(f"registers_{x}"), F.col("n_shingles").alias(f"n_{x}"))
+    pairs = members.groupBy(F.col("id").alias("b")).agg(F.min("pivot").alias("a")).filter("a < b")
+    likely = work.save(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(
+        _plausible(least), "a bigint, b bigint"), "likely")
+    sets = sets_of(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "sets-of-pairs")
+    common = F.size(F.array_intersect("x", "y"))
+    links = work.save(
+        likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+              .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+              .filter(common * 100 >= (F.size("x") + F.size("y") - common) * similarity_percent).select("a", "b"), "links")
+    labels = work.save(connected_components(work, links, "first-components"), "first-labels")
+
+    # Bands that hold several components. All but the members of the largest one ask; everybody answers.
+    labelled = members.drop("pivot").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    open_bands = sizes.groupBy("band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("parts")).filter("parts > 1").drop("parts")
+    slot, slots = F.expr("pmod(xxhash64(id), slots)"), F.ceil(F.col("n") / BLOCK_ROWS)
+    dealt = labelled.join(open_bands.withColumn("slots", slots), "band").withColumn("slot", slot)
+    every = F.explode(F.expr("sequence(0L, slots - 1)"))
+    columns = ["band", "block", "asking", "id", "component", "asks"]
+    answers = dealt.withColumn("asking", every).select(
+        "band", F.col("slot").alias("block"), "asking", "id", "component", F.lit(False).alias("asks"))
+    asks = dealt.filter("component != largest").withColumn("block", every).select(
+        "band", "block", F.col("slot").alias("asking"), "id", "component", F.lit(True).alias("asks"))
+    blocks = answers.union(asks)
+
+    def together(df: DataFrame) -> DataFrame:
+        return df.repartition("band", "block", "asking").sortWithinPartitions("band", "block", "asking")
+
+    near = work.save(together(blocks.join(nodes.select("id", "registers", F.col("n_shingles").alias("n")), "id")).select(
+        *columns, "registers", "n").mapInArrow(
+        _plausible_members(least), "band bigint, block bigint, asking bigint, id bigint, component bigint, asks boolean"), "near")
+    sets = sets_of(near.select("id").distinct(), "sets-of-blocks")
+    more = work.save(together(near.join(sets, "id")).select(*columns, "shingles").mapInArrow(
+        _block_links(similarity_percent), "a bigint, b bigint").distinct(), "more-links")
+    if not more.isEmpty():
+        labels = work.save(connected_components(work, links.union(more), "components"), "labels")
 
     named = nodes.join(labels, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
     out = sketches.join(named, key, "left").select(
