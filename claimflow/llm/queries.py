@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm import packing, warc
+from claimflow.llm.contamination import contamination
 from claimflow.llm.near_duplicates import near_duplicates
 from claimflow.llm.repeated_lines import remove_repeated_lines
 from claimflow.llm.vector_search import top_k
@@ -44,3 +45,12 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is a multiple of 20."""
     vectors = read_table(spark, root, "embeddings")
     return top_k(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and in how many items."""
+    found = contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
