@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import packing, warc
+from claimflow.llm import language, packing, warc
 from claimflow.llm.contamination import contamination
 from claimflow.llm.near_duplicates import near_duplicates
 from claimflow.llm.repeated_lines import remove_repeated_lines
@@ -54,3 +54,11 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the labelled ones; the rest are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language.learn(docs.filter(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
