@@ -179,18 +179,23 @@ def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.flatnonzero(asks), np.flatnonzero(~asks), table["component"].to_numpy()
 
 
-def _plausible_members(least: float):
+def _plausible_groups(least: float):
+    """Links that join all documents of a block that may be similar: one per document at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_block(batches):
             asking, others, component = _sides(table)
             values, sizes = _registers_of(table["registers"]), table["n"].to_numpy().astype(float)
-            near = np.zeros(table.num_rows, bool)
+            ids = table["id"].to_numpy()
+            group = ids.copy()
             for i in asking.tolist():
                 apart = others[component[others] != component[i]]
                 found = apart[reaches(values[apart], values[i], sizes[apart], sizes[i], least)]
-                near[found] = True
-                near[i] |= len(found) > 0
-            yield from table.drop(["registers", "n"]).filter(pa.array(near)).combine_chunks().to_batches()
+                if len(found):
+                    merged = np.unique(np.append(group[found], group[i]))
+                    group[np.isin(group, merged)] = merged[0]
+            linked = group != ids
+            if linked.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(group[linked])], names=["a", "b"])
     return run
 
 
@@ -267,30 +272,35 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
               .filter(common * 100 >= (F.size("x") + F.size("y") - common) * similarity_percent).select("a", "b"), "links")
     labels = work.save(connected_components(work, links, "first-components"), "first-labels")
 
-    # Bands that hold several components. All but the members of the largest one ask; everybody answers.
-    labelled = members.drop("pivot").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    open_bands = sizes.groupBy("band").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"),
-        F.count(F.lit(1)).alias("parts")).filter("parts > 1").drop("parts")
-    slot, slots = F.expr("pmod(xxhash64(id), slots)"), F.ceil(F.col("n") / BLOCK_ROWS)
-    dealt = labelled.join(open_bands.withColumn("slots", slots), "band").withColumn("slot", slot)
-    every = F.explode(F.expr("sequence(0L, slots - 1)"))
-    columns = ["band", "block", "asking", "id", "component", "asks"]
-    answers = dealt.withColumn("asking", every).select(
-        "band", F.col("slot").alias("block"), "asking", "id", "component", F.lit(False).alias("asks"))
-    asks = dealt.filter("component != largest").withColumn("block", every).select(
-        "band", "block", F.col("slot").alias("asking"), "id", "component", F.lit(True).alias("asks"))
-    blocks = answers.union(asks)
+    def blocks(groups: DataFrame) -> DataFrame:
+        """Deal the members of groups that hold several components into blocks of bounded size.
+
+        All but the members of a group's largest component ask; everybody answers.
+        """
+        labelled = groups.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        sizes = labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+        mixed = sizes.groupBy("band").agg(
+            F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"),
+            F.max("n").alias("most")).filter("most < n")
+        dealt = labelled.join(mixed.select(
+            "band", "largest", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"),
+            F.ceil((F.col("n") - F.col("most")) / BLOCK_ROWS).alias("turns")), "band")
+        answers = dealt.select("band", F.expr("pmod(xxhash64(id), blocks)").alias("block"),
+                               F.explode(F.expr("sequence(0L, turns - 1)")).alias("asking"), "id", "component",
+                               F.lit(False).alias("asks"))
+        return answers.union(dealt.filter("component != largest").select(
+            "band", F.explode(F.expr("sequence(0L, blocks - 1)")), F.expr("pmod(xxhash64(id), turns)"), "id", "component",
+            F.lit(True)))
 
     def together(df: DataFrame) -> DataFrame:
         return df.repartition("band", "block", "asking").sortWithinPartitions("band", "block", "asking")
 
-    near = work.save(together(blocks.join(nodes.select("id", "registers", F.col("n_shingles").alias("n")), "id")).select(
-        *columns, "registers", "n").mapInArrow(
-        _plausible_members(least), "band bigint, block bigint, asking bigint, id bigint, component bigint, asks boolean"), "near")
-    sets = sets_of(near.select("id").distinct(), "sets-of-blocks")
-    more = work.save(together(near.join(sets, "id")).select(*columns, "shingles").mapInArrow(
+    # First by registers, band by band, then by full sets, each document in one group only.
+    sketched = blocks(members.drop("pivot")).join(nodes.select("id", "registers", F.col("n_shingles").alias("n")), "id")
+    near = work.save(together(sketched).mapInArrow(_plausible_groups(least), "a bigint, b bigint").distinct(), "near")
+    groups = work.save(connected_components(work, near, "near-groups").withColumnRenamed("component", "band"), "groups")
+    sets = sets_of(groups.select("id"), "sets-of-groups")
+    more = work.save(together(blocks(groups).join(sets, "id")).mapInArrow(
         _block_links(similarity_percent), "a bigint, b bigint").distinct(), "more-links")
     if not more.isEmpty():
         labels = work.save(connected_components(work, links.union(more), "components"), "labels")

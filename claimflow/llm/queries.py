@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import language, packing, warc
+from claimflow.llm import language, packing, quality, toxicity, warc
 from claimflow.llm.contamination import contamination
 from claimflow.llm.near_duplicates import near_duplicates
 from claimflow.llm.repeated_lines import remove_repeated_lines
@@ -62,3 +62,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     model = language.learn(docs.filter(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labels; the rest are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, root, "documents")
+    model = toxicity.learn(docs, read_table(spark, root, "labels").filter(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality, learned from how simple labellers agree, and whether it is accepted."""
+    docs = read_table(spark, root, "documents")
+    return quality.score(docs, quality.learn(docs))

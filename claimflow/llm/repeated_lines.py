@@ -76,7 +76,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3, id_column: str = "do
              .select("id", "version", begin.alias("first"), "last").filter("first <= last"))
     covered = later.groupBy("id", "version").agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("covered"))
-    covered = work.save(covered, "covered").select(
+    # The list of covered lines grows with the corpus, so it is shuffled at every size and never broadcast.
+    covered = work.finish(covered).hint("merge").select(
         F.col("id").alias("of_id"), F.col("version").alias("of_version"), "covered")
 
     joined = row.join(covered, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")), "left")
@@ -87,4 +88,5 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3, id_column: str = "do
     text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(rest)
     values = [text.alias(c) if c == text_column else F.col(f"row.`{c}`").alias(c)
               for c in docs.columns if c != removed_column]
-    return work.finish(joined.select(*values, F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")).alias(removed_column)))
+    removed = F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered"))
+    return joined.select(*values, removed.alias(removed_column))

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
-``STAGES`` names the steps in order. Each takes the documents that the step
-before it kept, decides over all of them, and hands on what it keeps.
+``STAGES`` names the steps in order. Each takes the documents that the step before it
+kept, decides over all of them, and hands on what it keeps with the same columns. The
+last returns the token sequences.
 """
 
 from __future__ import annotations
@@ -11,15 +12,63 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm import packing, quality
+from claimflow.llm.contamination import contamination
 from claimflow.llm.near_duplicates import near_duplicates
+from claimflow.llm.repeated_lines import remove_repeated_lines
+from claimflow.session import Workspace
+from claimflow.sources.feeds import read_table
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``dropped``; documents with a null id stay."""
+    ids = dropped.select(F.col("doc_id").alias("dropped_id"))
+    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+
+
+def drop_junk(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that the quality classifier, learned from these documents, accepts."""
+    return without(docs, quality.score(docs, quality.learn(docs)).filter(~F.col("accepted")))
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents without passages that stand in an earlier one; those left without a word go."""
+    rest = remove_repeated_lines(docs, removed_column="lines_removed")
+    kept = rest.filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(F.col("lines_removed") == 0, F.col("n_chars")).otherwise(
+            F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of every group of near copies (five-word shingles, similarity 0.8)."""
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of every group of near copies: five-word shingles, similarity 0.8."""
+    return without(docs, near_duplicates(docs).filter(~F.col("kept")))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that share no ten words in a row with a benchmark item."""
+    return without(docs, contamination(docs, read_table(spark, root, "benchmark")).filter("n_hit > 0"))
+
+
+def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents' token ids in pieces, each with its place in sequences of 1024."""
+    return packing.pack_documents(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("quality", drop_junk),
+    ("repeated_lines", drop_repeated_lines),
     ("near_duplicates", drop_near_duplicates),
+    ("contamination", drop_contaminated),
+    ("packing", pack),
 ]
+
+
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all stages to the documents of a Parquet zone, each written and read again."""
+    work = Workspace(spark, "corpus")
+    docs = read_table(spark, root, "documents")
+    for name, stage in STAGES:
+        docs = work.save(stage(spark, docs, root), name)
+    return docs
