@@ -125,17 +125,20 @@ def _examples(junk: np.ndarray):
     return run
 
 
-def fit(values: np.ndarray, junk: np.ndarray, steps: int = 300, rate: float = 20.0, decay: float = 1e-5) -> np.ndarray:
-    """Weights, the constant last, of a logistic scorer of the junk probabilities, both classes counting alike."""
-    weights = np.zeros(values.shape[1] + 1, np.float32)
-    share = np.clip(junk.mean(), 1e-3, 1 - 1e-3)
-    balance = (junk * 0.5 / share + (1 - junk) * 0.5 / (1 - share)).astype(np.float32)
+def fit(values: np.ndarray, junk: np.ndarray, steps: int = 400, rate: float = 2.0, decay: float = 1e-6) -> np.ndarray:
+    """Weights of a logistic scorer of the junk probabilities, by gradient steps with momentum.
+
+    The last weight is the constant. It stays at the share of junk in the corpus, so that a
+    text too short to show any trait is judged like the average one.
+    """
+    weights, pace = np.zeros(values.shape[1], np.float32), np.zeros(values.shape[1], np.float32)
+    share = np.clip(junk.mean(), 1e-3, 0.5)
+    constant = np.float32(np.log(share / (1 - share)))
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(values @ weights[:-1] + weights[-1], -30, 30)))
-        error = ((chance - junk) * balance).astype(np.float32)
-        weights[:-1] -= rate * (error @ values / len(values) + decay * weights[:-1])
-        weights[-1] -= rate * error.mean()
-    return weights
+        chance = 1 / (1 + np.exp(-np.clip(values @ weights + constant, -30, 30)))
+        pace = 0.95 * pace - rate * ((chance - junk).astype(np.float32) @ values / len(values) + decay * weights)
+        weights += pace
+    return np.append(weights, constant)
 
 
 def learn(docs: DataFrame, fit_rows: int = 8_000) -> np.ndarray | None:
