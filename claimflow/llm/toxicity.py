@@ -21,6 +21,8 @@ from claimflow.llm import hashing as H
 BUCKETS = 1 << 20
 #: Bytes of a word's beginning that are terms of their own, beside the whole word.
 BEGINNINGS = (5, 6, 7, 9)
+#: Chi-squared values up to this are likely among as many terms as a corpus has, by chance alone.
+CHANCE = 20.0
 _LETTER = H.byte_class(lambda b: b >= 0x80 or 97 <= b | 32 <= 122)
 
 
@@ -125,7 +127,7 @@ def learn(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, features:
     """Fit the machine on about ``fit_rows`` rows of ``labels (doc_id, toxic)``, drawn by a hash of the id.
 
     The terms used are those whose presence differs most between the labels, by a chi-squared
-    test on the same rows. The drawn labels are few by that bound, so they are broadcast and
+    test on the same rows, beyond what chance explains. The drawn labels are few by that bound, so they are broadcast and
     texts are not shuffled. Rows with a null id or label are left out; without rows of both
     labels there is no machine.
     """
@@ -143,7 +145,7 @@ def learn(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, features:
     clean, toxic = per_label[0], per_label[1]
     expected = (F.col("clean") + F.col("toxic")) * toxic / (clean + toxic)
     gap = (F.abs(F.col("toxic") - expected) - 0.5) ** 2 / (expected * clean / (clean + toxic))
-    best = counts.filter("clean + toxic > 2").orderBy(gap.desc(), "bucket").limit(features).select("bucket").toArrow()
+    best = counts.filter("clean + toxic > 2").filter(gap > CHANCE).orderBy(gap.desc(), "bucket").limit(features).select("bucket").toArrow()
     place = np.full(BUCKETS, -1, np.int64)
     place[best["bucket"].to_numpy()] = np.arange(best.num_rows)
     found = rows.mapInArrow(_examples(place), "label int, features array<bigint>").toArrow()

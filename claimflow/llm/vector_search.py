@@ -94,7 +94,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both tables hold ``vec_id`` and ``embedding``; each component x counts as
     floor(64 * x). Ties go to smaller ids. Rows with a null id, a null or empty vector, or
     a null or non-finite component take no part. Missing trailing components count as 0.
-    Rows that repeat an id are candidates each. Scores beyond a long are cut to its range.
+    Rows that repeat an id are candidates each. A score beyond a long is cut to its range.
     Shards and query blocks have a bounded number of rows, so a task holds one of each
     however large the tables are.
     """
