@@ -18,17 +18,21 @@ from claimflow.functions import rules
 from claimflow.functions.ids import surrogate_id
 from claimflow.operators import enrich as J
 from claimflow.operators import entities as E
+from claimflow.operators import costs
 from claimflow.operators import mapping as M
 from claimflow.operators import terminology as T
 from claimflow.operators.dedupe import ascending_text, count_and_first, lookup_key_counts
 from claimflow.operators.limits import first_rows
+from claimflow.operators.profile import profile_feeds as feed_profiles
+from claimflow.operators.stays import hospital_stays as stays
+from claimflow.operators.tiers import add_tier, provider_tiers
 from claimflow.plans import checks as C
 from claimflow.plans import pipeline
 from claimflow.plans import publish as P
-from claimflow.session import run_folder
+from claimflow.session import Workspace, run_folder
 from claimflow.sources import feeds as S
 from claimflow.sources.delimited import header_report
-from claimflow.schemas import CLAIM_COLUMNS
+from claimflow.schemas import CLAIM_COLUMNS, FEEDS
 
 DEMO_RUN = E.RunParams(tenant="DEMO", batch_id="batch-0001", run_date=dt.date(2024, 1, 1))
 LINE_KEY = ("CLAIM_ID", "SVC_NBR", "DIAG_CD_POSN_NBR")
@@ -228,8 +232,9 @@ def _staged_all(spark: SparkSession, root: str, run: str) -> dict[str, DataFrame
 
 def quarantine_errors(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "quarantine_errors")
-    P.write_errors(P.error_rows(_staged_all(spark, root, run)), f"{run}/error")
-    return P.read_errors(spark, f"{run}/error", DEMO_RUN.batch_id)
+    tenant, batch = DEMO_RUN.tenant, DEMO_RUN.batch_id
+    P.write_errors(P.error_rows(_staged_all(spark, root, run)), f"{run}/error", tenant, batch)
+    return P.read_errors(spark, f"{run}/error", tenant, batch)
 
 
 def split_valid(spark: SparkSession, root: str) -> DataFrame:
@@ -248,12 +253,14 @@ def split_valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curate_batch(spark: SparkSession, root: str) -> DataFrame:
+    S.check_files(spark, root, "claim")
     out = run_folder(spark, "curate_batch")
     return pipeline.curate(spark, S.read_feeds(spark, root), DEMO_RUN, f"{out}/tables", f"{out}/work")
 
 
 def curate_batch_resolved(spark: SparkSession, root: str) -> DataFrame:
     """The whole run with codes resolved against the terminology table; unknown codes are quarantined."""
+    S.check_files(spark, root, "claim")
     out = run_folder(spark, "curate_batch_resolved")
     params = E.RunParams(tenant=DEMO_RUN.tenant, batch_id=DEMO_RUN.batch_id, run_date=DEMO_RUN.run_date,
                          terminology=S.read_terminology(spark, root))
@@ -286,7 +293,9 @@ def feed_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_lookups(spark: SparkSession, root: str) -> DataFrame:
-    return lookup_key_counts(_feeds(spark, root, "patient", "plan", "procedure", "modifier", "diagnosis",
+    """Each lookup reduced to one whole row per key and kept; what is returned is how many rows shared each key."""
+    work = Workspace(spark, "dedupe_lookups")
+    return lookup_key_counts(work, _feeds(spark, root, "patient", "plan", "procedure", "modifier", "diagnosis",
                                     "drug", "provider"))
 
 
@@ -341,8 +350,10 @@ def join_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_claims(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched lines, written once for all entities of a run and read back."""
     f = _feeds(spark, root, "claim", "patient", "diagnosis", "procedure", "drug", "provider", "plan")
-    return J.enrich_claims(f, DEMO_RUN.tenant, DEMO_RUN.batch_id, DEMO_RUN.run_date).select(
+    lines = J.enrich_claims(f, DEMO_RUN.tenant, DEMO_RUN.batch_id, DEMO_RUN.run_date)
+    return Workspace(spark, "enrich_claims").save(lines, "lines").select(
         *LINE_KEY, "PATIENT_ID", "PRC_TYP_CD", "RENDERING_NPI", "IMS_PAYER_ID", "batch_id", "source_org_oid")
 
 
@@ -357,7 +368,7 @@ def provider_roles(spark: SparkSession, root: str) -> DataFrame:
 def distinct_referrals(spark: SparkSession, root: str) -> DataFrame:
     f = _feeds(spark, root, "claim", "patient", "provider")
     lines = J.add_providers(J.known_patient_lines(f["claim"], f["patient"]), f["provider"],
-                            attributes=("LAST_NM",))
+                            attributes=("LAST_NM",), roles=("REFERRING",))
     # The order is total, so range partitioning can split a provider who refers a large share of patients.
     return (lines.select("PATIENT_ID", "REFERRING_PROVIDER_ID", "REFERRING_LAST_NM").distinct()
                  .orderBy(F.col("REFERRING_PROVIDER_ID").asc_nulls_first(), F.col("PATIENT_ID").asc_nulls_first(),
@@ -387,7 +398,7 @@ def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_codes(spark: SparkSession, root: str) -> DataFrame:
     f = _feeds(spark, root, "claim", "procedure")
-    pairs = T.lookup_pairs(J.add_procedure(f["claim"], f["procedure"]))
+    pairs = T.lookup_pairs(f["claim"], f["procedure"])
     resolved = T.resolve(pairs, F.col("code_system_raw"), F.col("code_raw"), "t_",
                          S.read_terminology(spark, root))
     return resolved.select("code_system_raw", "code_raw", F.col("t_code").alias("code"),
@@ -397,7 +408,7 @@ def lookup_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_descriptions(spark: SparkSession, root: str) -> DataFrame:
     f = _feeds(spark, root, "claim", "procedure")
-    pairs = T.lookup_pairs(J.add_procedure(f["claim"], f["procedure"]))
+    pairs = T.lookup_pairs(f["claim"], f["procedure"])
     return T.describe(pairs, S.read_terminology(spark, root))
 
 
@@ -466,8 +477,8 @@ def classify_care_setting(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_code_system(spark: SparkSession, root: str) -> DataFrame:
     f = _feeds(spark, root, "claim", "procedure")
-    lines = J.add_procedure(f["claim"], f["procedure"])
-    procedures = lines.filter(F.col("PRC_CD").isNotNull()).select(
+    lines = f["claim"]
+    procedures = J.add_procedure(lines.filter(F.col("PRC_CD").isNotNull()), f["procedure"]).select(
         F.lit("procedure").alias("kind"), F.col("PRC_VERS_TYP_ID").alias("version_raw"),
         F.col("PRC_TYP_CD").alias("type_raw"))
     diagnoses = lines.filter(F.col("DIAG_CD").isNotNull()).select(
@@ -545,3 +556,53 @@ def map_columns(spark: SparkSession, root: str) -> DataFrame:
                ("CLAIM_TYP_CD", "type", "claim_type"), ("PLACE_OF_SVC_NM", "place_of_service", "copy"))
     return M.map_columns(S.read_feed(spark, root, "claim"), mapping)
 
+
+
+# Deliveries over time.
+
+def curated_provider_tier(spark: SparkSession, root: str) -> DataFrame:
+    """The tier of every rendering provider per delivery month, published as a table."""
+    rows = provider_tiers(S.read_feed(spark, root, "provider_tier"), DEMO_RUN)
+    path = run_folder(spark, "curated_provider_tier")
+    P.write_plain(rows, path)
+    return spark.read.parquet(path).select(*rows.columns)
+
+
+def join_provider_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Every claim line with the tier its rendering provider held when it was delivered."""
+    f = _feeds(spark, root, "claim", "provider_tier")
+    return add_tier(f["claim"], provider_tiers(f["provider_tier"], DEMO_RUN)).select(
+        *LINE_KEY, "MONTH_ID", "RENDERING_PROVIDER_ID", "TIER_MONTH_ID", "TIER_ID")
+
+
+def hospital_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Known patients' stays in hospital, with readmissions within 30 days."""
+    f = _feeds(spark, root, "claim", "patient")
+    return stays(J.known_patient_lines(f["claim"], f["patient"]), DEMO_RUN.tenant)
+
+
+def merge_cost_deliveries(spark: SparkSession, root: str, first_new_month: str = "202301") -> DataFrame:
+    """The cost table of the earlier months is stored, then the later months are merged into it."""
+    f = _feeds(spark, root, "claim", "patient")
+    charges = costs.charged_lines(J.known_patient_lines(f["claim"], f["patient"]), DEMO_RUN.tenant)
+    work = Workspace(spark, "merge_cost_deliveries")
+    stored = work.save(costs.current_costs(charges.filter(F.col("month_id") < first_new_month)), "costs")
+    merged = costs.merge_costs(stored, charges.filter(F.col("month_id") >= first_new_month))
+    return work.finish(merged).select(*costs.COST_KEY, "month_id", "paid_amount")
+
+
+def stage_claim_restated(spark: SparkSession, root: str) -> DataFrame:
+    """Claim lines whose charge changed in a later delivery month, as they stand now."""
+    f = _feeds(spark, root, "claim", "patient")
+    return costs.restated_lines(J.known_patient_lines(f["claim"], f["patient"]), DEMO_RUN)
+
+
+def payer_cost_report(spark: SparkSession, root: str) -> DataFrame:
+    """Current charges per payer and service month, with subtotals."""
+    f = _feeds(spark, root, "claim", "patient", "plan")
+    return costs.payer_report(J.known_patient_lines(f["claim"], f["patient"]), f["plan"], DEMO_RUN.tenant)
+
+
+def profile_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """NULL, padded and distinct values of every column of every feed, per delivery month."""
+    return feed_profiles(_feeds(spark, root, *FEEDS))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.schemas import FEEDS
+from claimflow.session import Workspace
 
 
 def ascending_text(cols: Iterable) -> list[Column]:
@@ -64,18 +65,22 @@ def dedupe_feed(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return keep_first(df, key, ascending_text(rest))
 
 
-def key_copies(df: DataFrame, feed_name: str, key: Sequence[str]) -> DataFrame:
-    """Per distinct key: the key parts joined by ``|`` (NULL as empty) and its row count."""
-    key_text = F.concat_ws("|", *[F.coalesce(F.col(k), F.lit("")) for k in key])
-    return (df.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
-              .select(F.lit(feed_name).alias("feed"), key_text.alias("key_text"), "copies"))
+def counted_lookup(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One whole row per key, with ``copies``, the number of rows that shared the key."""
+    rest = [c for c in df.columns if c not in key]
+    return count_and_first(df, key, rest, rest)
+
 
+def lookup_key_counts(work: Workspace, feeds: dict[str, DataFrame]) -> DataFrame:
+    """Reduce every feed to one row per key, store the results, and report each key's row count.
 
-def lookup_key_counts(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Row counts per key of the patient feed and every lookup feed, by table name."""
+    ``key_text`` joins the key parts by ``|``, NULL as empty.
+    """
     out = None
-    for name in ("patient", "plan", "procedure", "modifier", "diagnosis", "drug", "provider"):
+    for name, df in feeds.items():
         f = FEEDS[name]
-        part = key_copies(feeds[name], f.table, f.key)
+        stored = work.save(counted_lookup(df, f.key), f.table)
+        key_text = F.concat_ws("|", *[F.coalesce(F.col(k), F.lit("")) for k in f.key])
+        part = stored.select(F.lit(f.table).alias("feed"), key_text.alias("key_text"), "copies")
         out = part if out is None else out.unionByName(part)
     return out

@@ -139,9 +139,9 @@ def add_drug(lines: DataFrame, drugs: DataFrame, flag: str | None = None) -> Dat
 
 
 def add_providers(lines: DataFrame, providers: DataFrame, attributes=PROVIDER_ATTRIBUTES,
-                  flags: bool = False) -> DataFrame:
+                  flags: bool = False, roles=ROLES) -> DataFrame:
     lookup = unique_lookup(providers, "provider")
-    for role in ROLES:
+    for role in roles:
         role_lookup = provider_role(lookup, role, ("PROVIDER_ID",) + tuple(attributes))
         lines = _left(lines, role_lookup, (f"{role}_PROVIDER_ID",), f"{role}_matched" if flags else None)
     return lines

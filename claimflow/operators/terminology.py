@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import rules
 from claimflow.operators.dedupe import keep_first
+from claimflow.operators.enrich import add_procedure
 
 UNKNOWN_DESC = "UNKNOWN"
 
@@ -57,21 +58,21 @@ def resolve(df: DataFrame, system: Column, code: Column, prefix: str,
     }).drop(sys_col, code_col, f"{prefix}t_system", f"{prefix}t_code", f"{prefix}t_desc", f"{prefix}t_hit")
 
 
-def lookup_pairs(lines: DataFrame) -> DataFrame:
+def lookup_pairs(claims: DataFrame, procedures: DataFrame) -> DataFrame:
     """Distinct (code_system_raw, code_raw) pairs a claim feed asks the terminology for.
 
     Procedures and diagnoses use their standard system, drugs ``NDC`` and
-    revenue codes ``REV``. ``lines`` must carry the procedure lookup's ``PRC_TYP_CD``.
+    revenue codes ``REV``. Only procedure codes need the procedure lookup, for their type.
     """
     parts = [
-        lines.filter(F.col("PRC_CD").isNotNull()).select(
+        add_procedure(claims.filter(F.col("PRC_CD").isNotNull()), procedures).select(
             rules.code_system("PRC_VERS_TYP_ID", "PRC_TYP_CD").alias("code_system_raw"),
             F.col("PRC_CD").alias("code_raw")),
-        lines.filter(F.col("DIAG_CD").isNotNull()).select(
+        claims.filter(F.col("DIAG_CD").isNotNull()).select(
             rules.code_system("DIAG_VERS_TYP_ID").alias("code_system_raw"), F.col("DIAG_CD").alias("code_raw")),
-        lines.filter(F.col("NDC_CD").isNotNull()).select(
+        claims.filter(F.col("NDC_CD").isNotNull()).select(
             F.lit("NDC").alias("code_system_raw"), F.col("NDC_CD").alias("code_raw")),
-        lines.filter(F.col("CLAIM_HOSP_REV_CD").isNotNull()).select(
+        claims.filter(F.col("CLAIM_HOSP_REV_CD").isNotNull()).select(
             F.lit("REV").alias("code_system_raw"), F.col("CLAIM_HOSP_REV_CD").alias("code_raw")),
     ]
     out = parts[0]

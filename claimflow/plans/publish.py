@@ -10,12 +10,16 @@ lines, so no single task receives a hot patient whole.
 
 The error table holds every invalid staged row of every entity, with its
 errors and the whole row as JSON. It is written once per run and partitioned
-by batch and entity type, replacing only this batch's partitions.
+by tenant, batch and entity type. A rerun replaces all of its batch, types that no
+longer have errors included, and nothing of other batches.
+
+Curated tables keep each tenant's batches in folders of their own, too.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +53,8 @@ PROVIDER_COLUMNS = ("id", "npi", "source_org_oid", "source_provider_id", "provid
 PROVIDER_ROLE_COLUMNS = ("id", "npi", "claim_identifier", "service_number", "role", "batch_id")
 ERROR_COLUMNS = ("batch_id", "type", "row_errors", "row_value", "date_created")
 
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
 # Error table type of each staged entity; both diagnosis kinds are problems.
 ERROR_TYPES = {
     "patient": "PATIENT", "procedure": "PROCEDURE", "problem": "PROBLEM",
@@ -131,8 +137,8 @@ def error_rows(staged: dict[str, DataFrame]) -> DataFrame:
         part = invalid(df).select(
             "batch_id",
             F.lit(ERROR_TYPES[entity]).alias("type"),
-            F.to_json("errors").alias("row_errors"),
-            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_value"),
+            F.to_json("errors", KEEP_NULLS).alias("row_errors"),
+            F.to_json(F.struct(*df.columns), KEEP_NULLS).alias("row_value"),
             "date_created")
         out = part if out is None else out.unionByName(part)
     return out
@@ -155,11 +161,25 @@ def write_plain(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_errors(errors: DataFrame, path: str) -> None:
-    """Write the error table, replacing only the batch and type partitions present."""
-    (errors.hint("rebalance", "batch_id", "type")
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("batch_id", "type").parquet(path))
+def batch_path(table: str, tenant: str, batch_id: str) -> str:
+    """Where a curated table keeps one tenant's batch."""
+    return f"{table.rstrip('/')}/{quote(tenant, safe='')}/{quote(batch_id, safe='')}"
+
+
+def read_curated(spark: SparkSession, table: str, tenant: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """A curated table: all of it, or one tenant's batch."""
+    path = batch_path(table, tenant, batch_id) if tenant and batch_id else table
+    return spark.read.option("recursiveFileLookup", True).parquet(path)
+
+
+def write_errors(errors: DataFrame, path: str, tenant: str, batch_id: str) -> None:
+    """Write one tenant's batch of the error table, replacing all that an earlier run of it left."""
+    (errors.drop("batch_id").hint("rebalance", "type").write.mode("overwrite")
+           .option("partitionOverwriteMode", "static").partitionBy("type").parquet(_error_path(path, tenant, batch_id)))
+
+
+def _error_path(path: str, tenant: str, batch_id: str) -> str:
+    return f"{path.rstrip('/')}/{quote(tenant, safe='')}/batch_id={quote(batch_id, safe='')}"
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
@@ -174,9 +194,8 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     rows.write.mode("append").jdbc(url, table, properties=properties or {})
 
 
-def read_errors(spark: SparkSession, path: str, batch_id: str | None = None) -> DataFrame:
-    schema = "row_errors string, row_value string, date_created date, batch_id string, type string"
-    df = spark.read.schema(schema).parquet(path)
-    if batch_id is not None:
-        df = df.filter(F.col("batch_id") == batch_id)
-    return df.select(*ERROR_COLUMNS)
+def read_errors(spark: SparkSession, path: str, tenant: str, batch_id: str) -> DataFrame:
+    """The errors of one tenant's batch."""
+    schema = "row_errors string, row_value string, date_created date, type string"
+    df = spark.read.schema(schema).parquet(_error_path(path, tenant, batch_id))
+    return df.withColumn("batch_id", F.lit(batch_id)).select(*ERROR_COLUMNS)

@@ -606,7 +606,71 @@ ERROR_LIST_QUERIES = {
     "stage_cost": STAGE_COST,
 }
 
+CURATED_PROVIDER_TIER = f"""
+SELECT {_id('provider', TENANT, 'RENDERING_PROVIDER_ID')} AS id, {TENANT} AS source_org_oid,
+       RENDERING_PROVIDER_ID AS source_provider_id, MONTH_ID AS month_id, tiers[1] AS tier_id, tiers,
+       len(tiers) > 1 AS is_conflicting, {BATCH} AS batch_id
+FROM (SELECT RENDERING_PROVIDER_ID, MONTH_ID,
+             coalesce(list_sort(list(DISTINCT TIER_ID) FILTER (TIER_ID IS NOT NULL)), []) AS tiers
+      FROM provider_tiers GROUP BY ALL)"""
+
+JOIN_PROVIDER_TIER = """
+WITH t AS (SELECT RENDERING_PROVIDER_ID AS p, MONTH_ID AS m, min(TIER_ID) AS tier FROM provider_tiers
+           WHERE TIER_ID IS NOT NULL GROUP BY ALL)
+SELECT CLAIM_ID, SVC_NBR, DIAG_CD_POSN_NBR, MONTH_ID, RENDERING_PROVIDER_ID,
+       t.m AS TIER_MONTH_ID, t.tier AS TIER_ID
+FROM claim_lines c ASOF LEFT JOIN t ON c.RENDERING_PROVIDER_ID = t.p AND c.MONTH_ID >= t.m"""
+
+_CHARGED = f"""known AS (SELECT * FROM claim_lines WHERE PATIENT_ID IN (SELECT PATIENT_ID FROM patients)),
+charged AS (SELECT *, {_amount('SVC_CRGD_AMT')} AS paid FROM known WHERE {_amount('SVC_CRGD_AMT')} IS NOT NULL),
+current AS (SELECT * FROM charged QUALIFY row_number() OVER (PARTITION BY PATIENT_ID, CLAIM_ID, SVC_NBR
+    ORDER BY MONTH_ID DESC, SVC_CRGD_AMT, PLAN_ID NULLS LAST, SVC_DT NULLS LAST) = 1)"""
+
+MERGE_COST_DELIVERIES = f"""
+WITH {_CHARGED}
+SELECT {TENANT} AS source_org_oid, PATIENT_ID AS source_consumer_id, CLAIM_ID AS claim_identifier,
+       SVC_NBR AS service_number, MONTH_ID AS month_id, paid AS paid_amount FROM current"""
+
+STAGE_CLAIM_RESTATED = f"""
+WITH {_CHARGED},
+latest AS (SELECT * FROM charged QUALIFY row_number() OVER (
+    PARTITION BY PATIENT_ID, CLAIM_ID, SVC_NBR, DIAG_CD_POSN_NBR ORDER BY MONTH_ID DESC, SVC_CRGD_AMT) = 1)
+SELECT {_id('claim_restated', TENANT, 'PATIENT_ID', 'CLAIM_ID', 'SVC_NBR', 'DIAG_CD_POSN_NBR')} AS id,
+       {TENANT} AS source_org_oid, PATIENT_ID AS source_consumer_id, CLAIM_ID AS claim_identifier,
+       SVC_NBR AS service_number, DIAG_CD_POSN_NBR AS diagnosis_position, MONTH_ID AS month_id,
+       SVC_CRGD_AMT AS paid_amount_raw, paid AS paid_amount, {BATCH} AS batch_id, {RUN_DATE} AS date_created
+FROM latest l WHERE EXISTS (
+    SELECT 1 FROM charged e WHERE e.PATIENT_ID = l.PATIENT_ID AND e.CLAIM_ID = l.CLAIM_ID AND e.SVC_NBR = l.SVC_NBR
+      AND e.DIAG_CD_POSN_NBR IS NOT DISTINCT FROM l.DIAG_CD_POSN_NBR AND e.MONTH_ID < l.MONTH_ID AND e.paid <> l.paid)"""
+
+PAYER_COST_REPORT = f"""
+WITH {_CHARGED},
+payers AS (SELECT PLAN_ID, min(IMS_PAYER_ID) AS payer_id FROM health_plans GROUP BY 1),
+lines AS (SELECT c.PATIENT_ID, c.paid, p.payer_id, CASE WHEN {_date('SVC_DT')} IS NOT NULL THEN substr(SVC_DT, 1, 6) END AS service_month
+          FROM current c LEFT JOIN payers p USING (PLAN_ID))
+SELECT CASE grouping(payer_id, service_month) WHEN 0 THEN 'payer_month' WHEN 1 THEN 'payer' WHEN 2 THEN 'month'
+       ELSE 'total' END AS level, payer_id, service_month, count(*) AS service_lines,
+       count(DISTINCT PATIENT_ID) AS patients, CAST(sum(paid) AS DECIMAL(28,2)) AS charged
+FROM lines GROUP BY GROUPING SETS ((payer_id, service_month), (payer_id), (service_month), ())"""
+
+HOSPITAL_STAYS = f"""
+WITH lines AS (SELECT PATIENT_ID AS p, CLAIM_ID AS c, {_date('HOSP_ADMT_DT')} AS a, {_date('HOSP_DISCHG_DT')} AS d
+               FROM claim_lines WHERE PATIENT_ID IN (SELECT PATIENT_ID FROM patients)),
+marked AS (SELECT *, coalesce(a > max(d) OVER (PARTITION BY p ORDER BY a, d, c ROWS BETWEEN UNBOUNDED PRECEDING
+               AND 1 PRECEDING), true) AS opens FROM (SELECT DISTINCT * FROM lines WHERE d >= a)),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY p ORDER BY a, d, c ROWS UNBOUNDED PRECEDING) AS stay FROM marked),
+stays AS (SELECT p, stay, min(a) AS a, max(d) AS d, count(DISTINCT c) AS claims FROM numbered GROUP BY 1, 2),
+gaps AS (SELECT *, a - lag(d) OVER (PARTITION BY p ORDER BY a) AS gap FROM stays)
+SELECT {TENANT} AS source_org_oid, p AS source_consumer_id, a AS admission_date, d AS discharge_date, claims,
+       CAST(gap AS INT) AS days_since_discharge, coalesce(gap <= 30, false) AS readmission FROM gaps"""
+
 QUERIES = {
+    "curated_provider_tier": CURATED_PROVIDER_TIER,
+    "join_provider_tier": JOIN_PROVIDER_TIER,
+    "merge_cost_deliveries": MERGE_COST_DELIVERIES,
+    "stage_claim_restated": STAGE_CLAIM_RESTATED,
+    "payer_cost_report": PAYER_COST_REPORT,
+    "hospital_stays": HOSPITAL_STAYS,
     "stage_claim": STAGE_CLAIM,
     "stage_practitioner": STAGE_PRACTITIONER,
     "enrich_claims": ENRICH_CLAIMS,

@@ -44,17 +44,18 @@ class Workspace:
     result apart from the working tables and removes those.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
         self.spark = spark
-        self.root = run_folder(spark, name)
+        self.root = root or run_folder(spark, name)
         self._made: list[str] = []
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` once and return it as read back."""
+    def save(self, df: DataFrame, name: str, split_by: str | None = None) -> DataFrame:
+        """Write ``df`` once, optionally in a folder per value of a column, and return it as read back."""
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        writer = df.write.option("compression", "zstd")
+        (writer.partitionBy(split_by) if split_by else writer).parquet(path)
         self._made.append(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def finish(self, df: DataFrame) -> DataFrame:
         """Write the result, remove the working tables, and return the result as read back."""

@@ -26,23 +26,27 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
+def read_feed(spark: SparkSession, root: str, name: str, partitions: int | None = None) -> DataFrame:
+    """One feed from a Parquet zone, its columns in feed order.
 
-    A feed stored as a few large row groups scans as a few tasks, and every
-    join and rule pipelined behind the scan would run on those tasks alone.
-    Only then is the scan spread with one round-robin repartition; a scan
-    with enough splits, as any large feed has, is left as it is.
+    ``partitions`` asks for one round-robin shuffle, for a feed stored as a few large row groups.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    f = FEEDS[name]
+    df = read_table(spark, root, f.table).select(*f.columns)
+    return df.repartition(partitions) if partitions else df
+
 
+def check_files(spark: SparkSession, root: str, name: str) -> None:
+    """Fail when a feed's Parquet files hold other columns than the feed's.
 
-def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One feed from a Parquet zone, its columns in feed order; the claim feed is spread."""
+    The files' footers are merged by Spark, so a misnamed or added column of a single file
+    shows. No rows are read.
+    """
     f = FEEDS[name]
-    df = read_table(spark, root, f.table).select(*f.columns)
-    return spread(df) if name == "claim" else df
+    found = spark.read.option("mergeSchema", True).parquet(table_path(root, f.table)).columns
+    if tuple(found) != f.columns:
+        wrong = sorted(set(found) ^ set(f.columns)) or "their order"
+        raise ValueError(f"files of feed {name} differ from its layout: {wrong}")
 
 
 def read_feeds(spark: SparkSession, root: str, names=CURATION_FEEDS) -> dict[str, DataFrame]:

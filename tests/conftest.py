@@ -1,26 +1,16 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
+"""Shared fixtures: one local Spark session and the folders of the test tables.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from ``TEST_DATA_DIR``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 
-TABLES = ("claim_lines", "patients", "providers", "provider_tiers", "feed_lines", "health_plans",
-          "procedure_codes", "procedure_modifiers", "diagnosis_codes", "drug_products", "code_terms")
-
-
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+from tables import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -46,41 +36,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, Row):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01")))
-    if isinstance(v, dt.datetime):
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    return v
-
-
-def bag(rows) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in rows)
-
-
-def assert_same_bag(spark_rows, duck_rows):
-    left, right = bag(spark_rows), bag(duck_rows)
-    if left != right:
-        only_left = list((left - right).items())[:5]
-        only_right = list((right - left).items())[:5]
-        raise AssertionError(f"spark-only {sum((left - right).values())}: {only_left}\n"
-                             f"duckdb-only {sum((right - left).values())}: {only_right}")

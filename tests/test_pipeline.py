@@ -7,10 +7,14 @@ repeated keys, so every de-duplication and error path is exercised.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimflow import jobs
+from claimflow.operators import costs
 from claimflow.operators import entities as E
 from claimflow.operators import enrich as J
 from claimflow.operators.dedupe import ascending_text, count_and_first
@@ -18,7 +22,7 @@ from claimflow.operators.limits import first_rows
 from claimflow.plans import pipeline
 from claimflow.plans import publish as P
 from claimflow.sources import feeds as S
-from conftest import bag, data_dir
+from tables import bag, data_dir
 
 RUN = E.RunParams(tenant="T1", batch_id="b-1", run_date=dt.date(2024, 2, 1))
 
@@ -48,8 +52,8 @@ def run(spark, feeds, tmp_path_factory):
 
 def table(spark, run, name):
     if name == "error":
-        return P.read_errors(spark, f"{run['root']}/tables/error", RUN.batch_id)
-    return spark.read.parquet(f"{run['root']}/tables/{name}")
+        return P.read_errors(spark, f"{run['root']}/tables/error", RUN.tenant, RUN.batch_id)
+    return P.read_curated(spark, f"{run['root']}/tables/{name}")
 
 
 def test_report_counts_every_table_and_the_orphans(run, feeds):
@@ -139,14 +143,39 @@ def test_rerunning_a_batch_changes_nothing(spark, feeds, run):
     assert before == after
 
 
-def test_another_batch_keeps_earlier_error_partitions(spark, feeds, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("two-batches"))
-    first = pipeline.curate(spark, feeds, RUN, f"{root}/tables", f"{root}/work")
-    errors_first = {r["table_name"]: r["row_count"] for r in first.collect()}["error"]
-    second = E.RunParams(tenant=RUN.tenant, batch_id="b-2", run_date=RUN.run_date)
-    pipeline.curate(spark, feeds, second, f"{root}/tables", f"{root}/work")
-    all_errors = P.read_errors(spark, f"{root}/tables/error").groupBy("batch_id").count().collect()
-    assert {r["batch_id"]: r["count"] for r in all_errors} == {"b-1": errors_first, "b-2": errors_first}
+def error_table(spark, *kinds, batch="b-1"):
+    """Made-up error rows, one per kind, whose failed value is NULL."""
+    staged = spark.createDataFrame([(batch, False, [("C", "required", None)], RUN.run_date)], """batch_id string,
+        is_valid boolean, errors array<struct<column: string, rule: string, value: string>>, date_created date""")
+    return P.error_rows({k: staged for k in kinds})
+
+
+def test_a_rerun_replaces_its_whole_batch_and_no_other(spark, tmp_path):
+    path = str(tmp_path)
+    P.write_errors(error_table(spark, "patient", "cost"), path, "T1", "b-1")
+    P.write_errors(error_table(spark, "patient", batch="b-2"), path, "T1", "b-2")
+    P.write_errors(error_table(spark, "patient"), path, "T2", "b-1")
+    P.write_errors(error_table(spark, "cost"), path, "T1", "b-1")  # the patients have been corrected
+    found = {(t, b): [r["type"] for r in P.read_errors(spark, path, t, b).collect()]
+             for t, b in (("T1", "b-1"), ("T1", "b-2"), ("T2", "b-1"))}
+    assert found == {("T1", "b-1"): ["COST"], ("T1", "b-2"): ["PATIENT"], ("T2", "b-1"): ["PATIENT"]}
+    P.write_errors(error_table(spark, "cost").limit(0), path, "T1", "b-1")
+    assert P.read_errors(spark, path, "T1", "b-1").count() == 0
+
+
+def test_error_objects_keep_a_null_value(spark):
+    row = error_table(spark, "cost").first()
+    assert json.loads(row["row_errors"]) == [{"column": "C", "rule": "required", "value": None}]
+
+
+def test_every_error_has_three_keys(spark, run):
+    keys = table(spark, run, "error").select(F.explode(F.from_json("row_errors", "array<map<string, string>>")).alias("e")) \
+        .select(F.array_sort(F.map_keys("e")).alias("keys")).distinct().collect()
+    assert [r["keys"] for r in keys] == [["column", "rule", "value"]]
+
+
+def test_the_run_removes_its_work_tables(run):
+    assert [f for _, _, files in os.walk(f"{run['root']}/work") for f in files] == []
 
 
 def test_a_run_needs_a_batch_id(spark, feeds, tmp_path):
@@ -207,3 +236,48 @@ def test_count_and_first_orders_text_with_nulls_last(spark):
     df = spark.createDataFrame(rows, "key string, o1 string, o2 string, v string").repartition(3)
     got = {r["key"]: (r["copies"], r["v"]) for r in count_and_first(df, ("key",), ("o1", "o2"), ("v",)).collect()}
     assert got == {"k": (4, "r3"), "j": (1, "r4"), None: (2, "r6")}
+
+
+def test_clustered_procedures_sit_together_in_order(spark, odd):
+    rows = [r.asDict() for r in jobs.cluster_and_sort(spark, odd).collect()]
+    parts = {}
+    for r in rows:
+        parts.setdefault((r["source_org_oid"], r["source_consumer_id"]), set()).add(r["part_id"])
+    assert rows and all(len(p) == 1 for p in parts.values())
+    assert {r["id"] for r in rows} == {r["id"] for r in jobs.curated_procedure(spark, odd).select("id").collect()}
+    order = [(r["part_id"], r["source_consumer_id"], str(r["start_date"]), r["code_system"], r["code"]) for r in rows]
+    assert order == sorted(order)
+
+
+def test_serialized_patients_read_back(spark, odd, feeds):
+    back = jobs.serialize_rows(spark, odd).select(F.from_json("row_json", feeds["patient"].schema).alias("r")).select("r.*")
+    assert bag(back.collect()) == bag(feeds["patient"].collect())
+
+
+def test_codes_missing_from_the_terminology_are_quarantined(spark, odd, run):
+    counts = {r["table_name"]: r["row_count"] for r in jobs.curate_batch_resolved(spark, odd).collect()}
+    drugs = run["report"]["product"]
+    known = S.read_terminology(spark, odd).filter("code_system = 'NDC'").select("code").distinct()
+    assert counts["product"] == table(spark, run, "product").join(known, "code", "left_semi").count() < drugs
+    assert counts["patient"] == run["report"]["patient"] and counts["error"] > run["report"]["error"]
+
+
+def test_profiles_match_exact_counts(spark, odd, feeds):
+    got = {(r["feed"], r["month_id"], r["column_name"]): r for r in jobs.profile_feeds(spark, odd).collect()}
+    rows = [r.asDict() for r in feeds["provider"].collect()]
+    for c in feeds["provider"].columns:
+        values = [r[c] for r in rows]
+        found, exact = got["provider", None, c], len({v for v in values if v is not None})
+        assert (found["row_count"], found["null_count"]) == (len(rows), values.count(None))
+        assert found["padded_count"] == sum(v is not None and v != v.strip(" ") for v in values)
+        assert abs(found["distinct_count"] - exact) <= max(2, exact / 10)
+    months = feeds["claim"].groupBy("MONTH_ID").count().collect()
+    assert {k[1]: r["row_count"] for k, r in got.items() if k[0] == "claim"} == {r[0]: r[1] for r in months}
+
+
+def test_deliveries_merge_in_any_order_and_twice(spark, odd, feeds):
+    charges = costs.charged_lines(feeds["claim"], "T1")
+    early, late = charges.filter("month_id < '202201'"), charges.filter("month_id >= '202201'")
+    forward = costs.merge_costs(costs.current_costs(early), late)
+    backward = costs.merge_costs(costs.merge_costs(costs.current_costs(late), early), late)
+    assert bag(forward.collect()) == bag(backward.collect())

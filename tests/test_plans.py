@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 import pytest
 
 from claimflow import jobs
+from claimflow.operators import enrich as J
+from claimflow.sources import feeds as S
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -51,10 +54,18 @@ def test_driving_code_filter_reaches_the_scan(spark, sf0001):
 
 
 def test_small_lookups_are_broadcast_by_measured_size(spark, sf0001):
-    text = plan_text(jobs.enrich_claims(spark, sf0001))
+    feeds = S.read_feeds(spark, sf0001)
+    text = plan_text(J.enrich_claims(feeds, "T1", "b-1", dt.date(2024, 1, 1)))
     assert text.count("BroadcastHashJoin") >= 4
 
 
+@pytest.mark.parametrize("name,joins", [("lookup_codes", 2), ("lookup_descriptions", 2), ("standardize_code_system", 1),
+                                        ("distinct_referrals", 2)])
+def test_lookups_are_joined_only_where_they_are_read(spark, sf0001, name, joins):
+    text = plan_text(getattr(jobs, name)(spark, sf0001)).split("\n\n")[0]
+    assert len(re.findall(r"(?:BroadcastHash|SortMerge|ShuffledHash)Join", text)) == joins
+
+
 def test_dedupe_limits_rows_before_the_shuffle(spark, sf0001):
     text = plan_text(jobs.stage_procedure(spark, sf0001))
     assert "WindowGroupLimit" in text

@@ -10,7 +10,7 @@ import pytest
 
 from claimflow import jobs
 from claimflow.reference_sql import ERROR_LIST_QUERIES, QUERIES
-from conftest import assert_same_bag, data_dir, duck
+from tables import assert_same_bag, data_dir, duck
 
 JOB_NAMES = {"surrogate_id": "surrogate_ids"}
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from claimflow.operators.nested import flatten_claims
 from claimflow.operators.mapping import map_columns
 from claimflow.schemas import CLAIM_COLUMNS, FEEDS, string_schema
 from claimflow.sources import delimited as D
+from claimflow.sources import feeds as S
 from claimflow.sources import landing as L
 from claimflow.streaming.landing import land_claim_stream
 
@@ -147,6 +149,43 @@ def test_stream_landing_lands_each_file_once_across_restarts(spark, tmp_path):
     assert {r["source_file"] for r in landed.collect()} == {"m1.txt", "m2.txt"}
 
 
+def test_late_files_are_landed(spark, tmp_path):
+    watched, out, checkpoint = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "chk")
+    write_text(str(watched / "m1.txt"), [HEADER, claim_line("C1")])
+    land_claim_stream(spark, str(watched), out, checkpoint).awaitTermination()
+    write_text(str(watched / "late.txt"), [HEADER, claim_line("C2")])
+    month_ago = time.time() - 30 * 86400
+    os.utime(watched / "late.txt", (month_ago, month_ago))
+    land_claim_stream(spark, str(watched), out, checkpoint).awaitTermination()
+    assert sorted(r["CLAIM_ID"] for r in spark.read.parquet(out).collect()) == ["C1", "C2"]
+
+
+@pytest.mark.parametrize("header", [HEADER.lower(), HEADER.replace("MONTH_ID|SVC_DT", "SVC_DT|MONTH_ID"), HEADER.rpartition("|")[0]])
+def test_one_bad_header_fails_the_landing_and_leaves_nothing(spark, tmp_path, header):
+    for i, line in enumerate((HEADER, header, HEADER)):
+        write_text(str(tmp_path / "in" / f"{i}.txt"), [line, claim_line("C1")])
+    with pytest.raises(Exception, match="(?i)header"):
+        L.land_feeds(spark, {"claim": str(tmp_path / "in")}, str(tmp_path / "out"), check_headers=True)
+    assert not list((tmp_path / "out" / "claim_lines").glob("part-*"))
+
+
+def test_parquet_files_of_another_layout_fail_before_a_run(spark, tmp_path):
+    rows = spark.createDataFrame([("P1", "1980", "M")], string_schema(("PATIENT_ID", "PAT_BRTH_YR_NBR", "PAT_GENDER_CD")))
+    path = str(tmp_path / "patients.parquet")
+    rows.write.parquet(path)
+    S.check_files(spark, str(tmp_path), "patient")
+    rows.withColumnRenamed("PAT_GENDER_CD", "GENDER").write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="GENDER"):
+        S.check_files(spark, str(tmp_path), "patient")
+
+
+@pytest.mark.parametrize("source", ["file://{0}/in", "{0}/in/*.txt", "{0}/other/../in"])
+def test_landing_never_writes_inside_an_input(spark, tmp_path, source):
+    manifest = json.dumps([{"path": source.format(tmp_path), "schema": "patient"}])
+    with pytest.raises(ValueError, match="outside"):
+        L.land_manifest(spark, manifest, str(tmp_path / "in" / "out"))
+
+
 def test_flatten_nested_claims(spark):
     schema = "claim struct<claim_id:string, patient_id:string>, lines array<struct<svc_nbr:string, prc_cd:string>>"
     a = spark.createDataFrame([(("C1", "P1"), [("1", "X"), ("2", None)]), (("C2", "P1"), [])], schema)
