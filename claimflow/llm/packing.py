@@ -114,7 +114,11 @@ def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUENCE_TOKENS,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """All documents' token pieces, with their ids and their place in the packed sequences."""
+    """All documents' token pieces, with their ids and their place in the packed sequences.
+
+    The pieces are written once, under the checkpoint folder; the result reads them from there
+    and is not written a second time.
+    """
     work = Workspace(docs.sparkSession, "packing")
     pieces = token_pieces(work, docs, tokenizer_dir, size, id_column=id_column, text_column=text_column)
-    return work.finish(place_pieces(pieces, size).withColumnRenamed("id", id_column))
+    return place_pieces(pieces, size).withColumnRenamed("id", id_column)
