@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Relative standard error of the distinct counts.
-DISTINCT_ERROR = 0.015
+#: Sketches of 2 ** 12 registers: a standard error of 1.6 % of the distinct count.
+SKETCH_BITS = 12
 
 
 def profile_feed(df: DataFrame, feed: str) -> DataFrame:
@@ -20,7 +20,7 @@ def profile_feed(df: DataFrame, feed: str) -> DataFrame:
     def measures(c: str) -> list:
         padded = F.col(c).startswith(" ") | F.col(c).endswith(" ")
         return [F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}:null"), F.count(F.when(padded, 1)).alias(f"{c}:padded"),
-                F.approx_count_distinct(c, DISTINCT_ERROR).alias(f"{c}:distinct")]
+                F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS)), F.lit(0)).alias(f"{c}:distinct")]
 
     month = F.col("MONTH_ID") if "MONTH_ID" in df.columns else F.lit(None).cast("string")
     totals = df.groupBy(month.alias("_month")).agg(F.count(F.lit(1)).alias("_rows"), *[m for c in df.columns for m in measures(c)])
