@@ -225,6 +225,33 @@ def _block_links(percent: int):
     return run
 
 
+def blocks(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """Deal the members of groups that hold several components into blocks of bounded size.
+
+    ``groups`` holds ``band, id``, ``labels`` the component of every linked id. All but the
+    members of a group's largest component ask; everybody answers.
+    """
+    labelled = groups.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"),
+        F.max("n").alias("most")).filter("most < n")
+    dealt = labelled.join(mixed.select(
+        "band", "largest", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"),
+        F.ceil((F.col("n") - F.col("most")) / BLOCK_ROWS).alias("turns")), "band")
+    answers = dealt.select("band", F.expr("pmod(xxhash64(id), blocks)").alias("block"),
+                           F.explode(F.expr("sequence(0L, turns - 1)")).alias("asking"), "id", "component",
+                           F.lit(False).alias("asks"))
+    return answers.union(dealt.filter("component != largest").select(
+        "band", F.explode(F.expr("sequence(0L, blocks - 1)")), F.expr("pmod(xxhash64(id), turns)"), "id", "component",
+        F.lit(True)))
+
+
+def together(df: DataFrame) -> DataFrame:
+    """The rows of each block next to each other in one task."""
+    return df.repartition("band", "block", "asking").sortWithinPartitions("band", "block", "asking")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent: int = 80,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets have at least this Jaccard similarity.
@@ -261,6 +288,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
 
     def side(x: str) -> DataFrame:
         return nodes.select(F.col("id").alias(x), F.col("registers").alias(f"registers_{x}"), F.col("n_shingles").alias(f"n_{x}"))
+
     pairs = members.groupBy(F.col("id").alias("b")).agg(F.min("pivot").alias("a")).filter("a < b")
     likely = work.save(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(
         _plausible(least), "a bigint, b bigint"), "likely")
@@ -272,35 +300,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
               .filter(common * 100 >= (F.size("x") + F.size("y") - common) * similarity_percent).select("a", "b"), "links")
     labels = work.save(connected_components(work, links, "first-components"), "first-labels")
 
-    def blocks(groups: DataFrame) -> DataFrame:
-        """Deal the members of groups that hold several components into blocks of bounded size.
-
-        All but the members of a group's largest component ask; everybody answers.
-        """
-        labelled = groups.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        sizes = labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-        mixed = sizes.groupBy("band").agg(
-            F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"),
-            F.max("n").alias("most")).filter("most < n")
-        dealt = labelled.join(mixed.select(
-            "band", "largest", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"),
-            F.ceil((F.col("n") - F.col("most")) / BLOCK_ROWS).alias("turns")), "band")
-        answers = dealt.select("band", F.expr("pmod(xxhash64(id), blocks)").alias("block"),
-                               F.explode(F.expr("sequence(0L, turns - 1)")).alias("asking"), "id", "component",
-                               F.lit(False).alias("asks"))
-        return answers.union(dealt.filter("component != largest").select(
-            "band", F.explode(F.expr("sequence(0L, blocks - 1)")), F.expr("pmod(xxhash64(id), turns)"), "id", "component",
-            F.lit(True)))
-
-    def together(df: DataFrame) -> DataFrame:
-        return df.repartition("band", "block", "asking").sortWithinPartitions("band", "block", "asking")
-
     # First by registers, band by band, then by full sets, each document in one group only.
-    sketched = blocks(members.drop("pivot")).join(nodes.select("id", "registers", F.col("n_shingles").alias("n")), "id")
+    sketched = blocks(members.drop("pivot"), labels).join(nodes.select("id", "registers", F.col("n_shingles").alias("n")), "id")
     near = work.save(together(sketched).mapInArrow(_plausible_groups(least), "a bigint, b bigint").distinct(), "near")
     groups = work.save(connected_components(work, near, "near-groups").withColumnRenamed("component", "band"), "groups")
     sets = sets_of(groups.select("id"), "sets-of-groups")
-    more = work.save(together(blocks(groups).join(sets, "id")).mapInArrow(
+    more = work.save(together(blocks(groups, labels).join(sets, "id")).mapInArrow(
         _block_links(similarity_percent), "a bigint, b bigint").distinct(), "more-links")
     if not more.isEmpty():
         labels = work.save(connected_components(work, links.union(more), "components"), "labels")
