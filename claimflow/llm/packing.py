@@ -24,6 +24,7 @@ from claimflow.llm.tokens import token_ids
 from claimflow.session import Workspace
 
 SEQUENCE_TOKENS = 1024
+BATCH_ROWS = 500  # texts whose ids a task holds at once
 _PIECES = "id bigint, start bigint, length bigint, tokens bigint, ids binary, part int, nth bigint"
 
 
@@ -31,7 +32,7 @@ def _cut(folder: str, size: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, encoders = TaskContext.get().partitionId(), {}
         seen = np.zeros(size + 1, np.int64)
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
             rows = defaultdict(list)
             for i, ids in enumerate(token_ids(folder, batch["text"], end, encoders)):
                 for start in range(0, len(ids), size):
