@@ -106,7 +106,8 @@ def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     before = per_part.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     places = spark.createDataFrame(_places(pack_histogram(counts, size)),
                                    "length bigint, low bigint, high bigint, first_sequence bigint, offset bigint")
-    ranked = pieces.join(before, ["length", "part"]).withColumn("rank", F.col("before") + F.col("nth"))
+    # Lengths times partitions: this grows with the corpus, so it is shuffled at every size and never broadcast.
+    ranked = pieces.join(before.hint("merge"), ["length", "part"]).withColumn("rank", F.col("before") + F.col("nth"))
     # The places depend on the sequence length alone, not on the number of documents.
     placed = ranked.join(F.broadcast(places), "length").filter("rank between low and high")
     return placed.withColumn("sequence_id", F.expr("first_sequence + rank - low")).select(
