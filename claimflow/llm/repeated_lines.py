@@ -28,13 +28,11 @@ def _windows(size: int):
             for block in H.blocks(batch["text"]):
                 starts, ends, bounds = H.runs(block, _IN_LINE)
                 lines = H.run_hashes(block.data, starts, ends)
-                counts = np.diff(bounds)
-                # A shorter text has no window, though ``grams`` gives it one hash.
-                hashes = [H.grams(lines, bounds, size, seed)[0] for seed in (2, 5)]
-                made = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
-                text = np.repeat(np.arange(len(block)), made)
-                at = np.arange(len(text)) - np.repeat(np.cumsum(made) - made, made) + bounds[text]
-                whole = counts[text] >= size
+                (hash_a, ranges), (hash_b, _) = (H.grams(lines, bounds, size, seed) for seed in (2, 5))
+                text = np.repeat(np.arange(len(block)), np.diff(ranges))
+                at = np.arange(len(text)) - ranges[text] + bounds[text]
+                # A shorter text has one gram, its whole sequence, but no window.
+                whole = np.diff(bounds)[text] >= size
                 text, at = text[whole], at[whole]
                 breaks = np.flatnonzero(block.data == 0x0A)
                 number = np.searchsorted(breaks, starts)
@@ -42,7 +40,7 @@ def _windows(size: int):
                 rows = pa.array(text + block.first)
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].take(rows), batch["version"].take(rows),
-                     *(pa.array(H.signed(h[whole])) for h in hashes),
+                     pa.array(H.signed(hash_a[whole])), pa.array(H.signed(hash_b[whole])),
                      pa.array((number[at] - before[text]).astype(np.int32)),
                      pa.array((number[at + size - 1] - before[text]).astype(np.int32))],
                     names=["id", "version", "hash_a", "hash_b", "first", "last"])
