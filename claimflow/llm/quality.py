@@ -141,6 +141,16 @@ def fit(values: np.ndarray, junk: np.ndarray, steps: int = 400, rate: float = 2.
     return np.append(weights, constant)
 
 
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the scorer on the drawn rows, in the task that they were sent to."""
+    junk, values = [], []
+    for batch in batches:
+        junk.append(batch["junk"].to_numpy())
+        values.append(np.frombuffer(b"".join(batch["shapes"].to_pylist()), np.float16).reshape(-1, BUCKETS).astype(np.float32))
+    if sum(map(len, junk)):
+        yield pa.RecordBatch.from_arrays([pa.array([fit(np.concatenate(values), np.concatenate(junk)).tobytes()])], names=["weights"])
+
+
 def learn(docs: DataFrame, fit_rows: int = 8_000) -> np.ndarray | None:
     """A scorer learned from all documents' votes and the shapes of about ``fit_rows`` of them.
 
@@ -157,11 +167,10 @@ def learn(docs: DataFrame, fit_rows: int = 8_000) -> np.ndarray | None:
     junk, _ = trust(counts)
     share = int(min(1.0, fit_rows / counts.sum()) * 1_000_000)
     drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-    found = drawn.mapInArrow(_examples(junk), "junk double, shapes binary").toArrow()
-    if not found.num_rows:
-        return None
-    values = np.frombuffer(b"".join(found["shapes"].to_pylist()), np.float16).reshape(found.num_rows, BUCKETS)
-    return fit(values.astype(np.float32), found["junk"].to_numpy())
+    # The draw has a bounded size, so one task can hold it; the driver only gets the weights.
+    examples = drawn.mapInArrow(_examples(junk), "junk double, shapes binary").repartition(1)
+    found = examples.sortWithinPartitions("junk", "shapes").mapInArrow(_fit, "weights binary").first()
+    return None if found is None else np.frombuffer(found["weights"], np.float32)
 
 
 def _score(weights: np.ndarray | None):
