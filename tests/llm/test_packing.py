@@ -14,6 +14,7 @@ from texts import ODD, documents, sentences
 
 def test_every_token_lies_in_exactly_one_piece(spark):
     texts = ODD + [" ".join(sentences(s, 7 * s, 10**6)) + "'s it" for s in range(60)]
+    texts += ["a" + blank * 1_100_000 + "b" for blank in " \n"]
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces, sequences = defaultdict(dict), defaultdict(list)
     for r in pack_documents(documents(spark, texts)).collect():
