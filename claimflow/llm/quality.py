@@ -173,14 +173,17 @@ def learn(docs: DataFrame, fit_rows: int = 8_000) -> np.ndarray | None:
     return None if found is None else np.frombuffer(found["weights"], np.float32)
 
 
+def _quality(block: H.Block, weights: np.ndarray | None) -> np.ndarray:
+    junk = np.full(len(block), -30.0) if weights is None else shapes(block) @ weights[:-1] + weights[-1]
+    junk[_per_text(H.NOT_SPACE[block.data], block.offsets) == 0] = 500
+    return 1 / (1 + np.exp(np.clip(junk, -500, 500)))
+
+
 def _score(weights: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in H.blocks(batch["text"]):
-                junk = np.full(len(block), -30.0) if weights is None else shapes(block) @ weights[:-1] + weights[-1]
-                junk[_per_text(H.NOT_SPACE[block.data], block.offsets) == 0] = 500
-                score = 1 / (1 + np.exp(np.clip(junk, -500, 500)))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(block.first, len(block)), pa.array(score)],
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(block.first, len(block)), pa.array(_quality(block, weights))],
                                                  names=["doc_id", "quality"])
     return run
 
@@ -193,3 +196,12 @@ def score(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
     """
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         _score(weights), "doc_id bigint, quality double").withColumn("accepted", F.col("quality") >= 0.5)
+
+
+def accepted(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
+    """The rows that ``score`` accepts, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in H.blocks(batch["text"]):
+                yield batch.slice(block.first, len(block)).filter(pa.array(_quality(block, weights) >= 0.5))
+    return docs.mapInArrow(run, docs.schema)

@@ -20,15 +20,9 @@ from claimflow.session import Workspace
 from claimflow.sources.feeds import read_table
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``dropped``; documents with a null id stay."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
-
-
 def drop_junk(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier, learned from these documents, accepts."""
-    return without(docs, quality.score(docs, quality.learn(docs)).filter(~F.col("accepted")))
+    return quality.accepted(docs, quality.learn(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,13 +36,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of near copies: five-word shingles, similarity 0.8."""
-    return without(docs, near_duplicates(docs).filter(~F.col("kept")))
+    """One document of every group of near copies: five-word shingles, similarity 0.8.
+
+    It is the one with the smallest id. Ids may be null or repeat, so every row gets a key of
+    its own, which is written with the row and therefore stays the same.
+    """
+    work = Workspace(spark, "copies")
+    rows = work.save(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows")
+    groups = near_duplicates(rows.select("key", "row.text"), id_column="key").select("key", "component_id")
+    place = F.struct("row.doc_id", F.xxhash64("row.text").alias("version"), "key").alias("place")
+    members = groups.join(rows.select("key", place), "key")
+    first = members.groupBy("component_id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    copies = members.join(first, "component_id").filter(F.col("key") != F.col("first.key")).select("key")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that share no ten words in a row with a benchmark item."""
-    return without(docs, contamination(docs, read_table(spark, root, "benchmark")).filter("n_hit > 0"))
+    hits = contamination(docs, read_table(spark, root, "benchmark")).filter("n_hit > 0").select(
+        F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"))
+    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_version")), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
