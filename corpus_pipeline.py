@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm import packing, quality
-from claimflow.llm.contamination import contamination
+from claimflow.llm.contamination import WINDOW, contamination, word_hashes
 from claimflow.llm.near_duplicates import near_duplicates
 from claimflow.llm.repeated_lines import remove_repeated_lines
 from claimflow.session import Workspace
@@ -52,10 +52,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that share no ten words in a row with a benchmark item."""
-    hits = contamination(docs, read_table(spark, root, "benchmark")).filter("n_hit > 0").select(
-        F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"))
-    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_version")), "left_anti")
+    """Documents that share no ten words in a row with a benchmark item, and aren't a shorter item as a whole.
+
+    A shorter item, such as "yes", says nothing about a document that merely holds it.
+    """
+    items = read_table(spark, root, "benchmark").withColumn("words", word_hashes(F.col("text")))
+    version = F.xxhash64("text").alias("version")
+    hits = contamination(docs, items.filter(F.size("words") >= WINDOW)).filter("n_hit > 0").select("doc_id", "version")
+    short = items.filter(F.size("words").between(1, WINDOW - 1)).select("words").distinct()
+    if not short.isEmpty():
+        texts = docs.select("doc_id", version, word_hashes(F.col("text")).alias("words"))
+        hits = hits.union(texts.filter(F.size("words") < WINDOW).join(short, "words", "left_semi").select("doc_id", "version"))
+    hits = hits.select(F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"))
+    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("of_id")) & (version == F.col("of_version")), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

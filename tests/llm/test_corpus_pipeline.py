@@ -38,3 +38,12 @@ def test_contaminated_rows_go_alone_where_ids_repeat_or_are_null(spark, tmp_path
     root = write_benchmark(spark, tmp_path, [PROSE[0]])
     rows = [(1, PROSE[0]), (1, PROSE[1]), (None, PROSE[0] + " end"), (None, PROSE[2])]
     assert kept(P.drop_contaminated(spark, rows_of(spark, rows), root)) == sorted([rows[1], rows[3]], key=str)
+
+
+def test_a_short_benchmark_item_only_drops_its_own_text(spark, tmp_path):
+    a = PROSE[0].split()
+    root = write_benchmark(spark, tmp_path, ["yes", "New York", " ".join(a[:9]), " ".join(a[20:40]), "", None])
+    clean = ["she said yes", "yes yes", "from New York, yes, " * 5, " ".join(a[:15]), " ".join(a[20:29]), "", None]
+    gone = ["Yes!", "new york", " ".join(a[:9]), "so " + " ".join(a[25:35])]
+    found = P.drop_contaminated(spark, rows_of(spark, list(enumerate(clean + gone))), root)
+    assert kept(found) == sorted(enumerate(clean), key=str)
