@@ -120,6 +120,14 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the sequence ``hashes[first:stop]`` for every range."""
+    up, down = _Powers.upto(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:len(hashes)], out=sums[1:])
+    return mix((sums[stops] - sums[firsts]) * down[firsts] + (stops - firsts).astype(np.uint64))
+
+
 def grams(hashes: np.ndarray, bounds: np.ndarray, n: int, seed: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``n`` consecutive items of each text, and each text's range of them.
 

@@ -15,7 +15,7 @@ from claimflow.sources.feeds import read_table
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the passages of three lines and more that stand in an earlier one."""
+    """Every document without the passages of three lines, or 50 words, and more that stand in an earlier one."""
     return remove_repeated_lines(read_table(spark, root, "documents"))
 
 

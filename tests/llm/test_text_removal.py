@@ -18,6 +18,16 @@ def test_only_the_first_of_a_passage_stays(spark):
     assert found == {0: (texts[0], 0, 0), 1: ("x\n\ny", 5, 1), 2: (texts[2], 0, 2), 3: ("", 4, 3), 4: ("z\nz\nz", 4, 4), 5: ("", 3, 5)}
 
 
+def test_a_repeated_paragraph_goes_from_within_lines(spark):
+    said = [" ".join(sentences(s, 12)) + "." for s in range(9)]
+    paragraph = " ".join(said[:5])
+    texts = ["Mine. " + paragraph + " Yours.\nlast", "Other start! " + paragraph + " Other end.\nnext", paragraph,
+             "\n".join([said[8] + " " + said[0], " ".join(said[1:5]) + " More?"]), " ".join(said[:4]), "Mr. J. R. X. Mr. J. R. X."]
+    found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: (texts[0], 0), 1: ("Other start! Other end.\nnext", 1), 2: ("", 1), 3: (said[8] + "\nMore?", 2),
+                     4: (texts[4], 0), 5: (texts[5], 0)}
+
+
 def test_odd_rows_keep_their_texts(spark):
     df = documents(spark, ODD)
     assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(df).collect()} == dict(enumerate(ODD))
