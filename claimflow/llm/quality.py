@@ -4,7 +4,7 @@ Simple labellers each look at one trait of a text and vote junk or fine, or don'
 How far each can be trusted is not assumed but estimated: expectation-maximisation finds
 the accuracies and the share of junk that explain the votes on all documents together.
 The documents' resulting junk probabilities then train a linear scorer over hashed runs
-of character shapes, which also judges texts on which few labellers vote.
+of character shapes and marks of repetition, which also judges texts on which few labellers vote.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ JUNK_FROM = {
 #: Two more vote fine: on texts of plain words in lower case, and on texts that hardly repeat themselves.
 LABELLERS = (*JUNK_FROM, "plain", "varied")
 BUCKETS = 2048
+#: Shares of repeated runs of five words, and of words equal to the one before, that the scorer tells apart.
+REPEATS_FROM, STUTTER_FROM = (0.1, 0.2, 0.3, 0.5, 0.7, 0.9), (0.03, 0.1, 0.2, 0.4)
+FEATURES = BUCKETS + len(REPEATS_FROM) + len(STUTTER_FROM)
 _SYMBOL = H.byte_class(lambda b: chr(b) in "#$%&*+<=>@\\^_`{}~")
 _MARK = H.byte_class(lambda b: chr(b) in ".,;:!?")
 _UPPER = H.byte_class(lambda b: 65 <= b <= 90)
@@ -44,6 +47,17 @@ def _per_text(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def repetition(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's shares of five-word runs that stood earlier in it, and of words equal to the one before."""
+    again = np.append(False, words[1:] == words[:-1])[:len(words)]
+    again[bounds[:-1][bounds[:-1] < len(words)]] = False
+    grams, of = H.grams(words, bounds, 5)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(of))
+    seen = np.ones(len(grams), bool)
+    seen[np.unique(grams ^ H.mix(text.astype(np.uint64)), return_index=True)[1]] = False
+    return _per_text(seen, of) / np.maximum(np.diff(of), 1), _per_text(again, bounds) / np.maximum(np.diff(bounds), 1)
+
+
 def votes(block: H.Block) -> np.ndarray:
     """A row per text and a column per labeller: 1 for junk, -1 for fine, 0 for no vote."""
     data, size = block.data, np.maximum(np.diff(block.offsets), 1)
@@ -51,17 +65,11 @@ def votes(block: H.Block) -> np.ndarray:
     words, count = H.run_hashes(data, starts, ends), np.maximum(np.diff(bounds), 1)
     letters = np.append(0, np.cumsum(_LETTER[data]))
     plain = letters[ends] - letters[starts] + _MARK[data[ends - 1]] == ends - starts
-    again = np.append(False, words[1:] == words[:-1])[:len(words)]
-    again[bounds[:-1][bounds[:-1] < len(words)]] = False
-    grams, of = H.grams(words, bounds, 5)
-    text = np.repeat(np.arange(len(block)), np.diff(of))
-    seen = np.ones(len(grams), bool)
-    seen[np.unique(grams ^ H.mix(text.astype(np.uint64)), return_index=True)[1]] = False
     traits = np.stack([
         _per_text(_SYMBOL[data], block.offsets) / size, 1 - _per_text(plain, bounds) / count,
         _per_text(_UPPER[data], block.offsets) / np.maximum(_per_text(_LETTER[data], block.offsets), 1),
         _per_text(data == 33, block.offsets) / size, _per_text(data == 124, block.offsets) / size,
-        _per_text(seen, of) / np.maximum(np.diff(of), 1), _per_text(again, bounds) / count], axis=1)
+        *repetition(words, bounds)], axis=1)
     junk = traits >= np.array(list(JUNK_FROM.values()))
     _, odd, capitals, _, _, repeats, stutter = traits.T
     fine = np.stack([(odd < 0.1) & (capitals < 0.2), (repeats < 0.1) & (stutter < 0.03)], axis=1)
@@ -84,6 +92,15 @@ def shapes(block: H.Block) -> np.ndarray:
     return counts / np.sqrt(np.diff(block.offsets) + 100.0)[:, None]
 
 
+def features(block: H.Block) -> np.ndarray:
+    """The shapes of each text, and marks for how much it repeats itself, which shapes don't show."""
+    starts, ends, bounds = H.runs(block, H.NOT_SPACE)
+    repeats, stutter = repetition(H.run_hashes(block.data, starts, ends), bounds)
+    marks = np.concatenate([repeats[:, None] >= REPEATS_FROM, stutter[:, None] >= STUTTER_FROM], axis=1)
+    size = np.diff(block.offsets)
+    return np.concatenate([shapes(block), marks * np.sqrt(size / (size + 100.0))[:, None] / 2], axis=1)
+
+
 def _pattern(cast: np.ndarray) -> np.ndarray:
     return (cast.astype(np.int64) + 1) @ 3 ** np.arange(cast.shape[1])
 
@@ -119,9 +136,9 @@ def _examples(junk: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in H.blocks(batch["text"]):
-                values = shapes(block).astype(np.float16)
+                values = features(block).astype(np.float16)
                 yield pa.RecordBatch.from_arrays([pa.array(junk[_pattern(votes(block))]),
-                                                  pa.array([v.tobytes() for v in values], pa.binary())], names=["junk", "shapes"])
+                                                  pa.array([v.tobytes() for v in values], pa.binary())], names=["junk", "features"])
     return run
 
 
@@ -146,13 +163,13 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     junk, values = [], []
     for batch in batches:
         junk.append(batch["junk"].to_numpy())
-        values.append(np.frombuffer(b"".join(batch["shapes"].to_pylist()), np.float16).reshape(-1, BUCKETS).astype(np.float32))
+        values.append(np.frombuffer(b"".join(batch["features"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32))
     if sum(map(len, junk)):
         yield pa.RecordBatch.from_arrays([pa.array([fit(np.concatenate(values), np.concatenate(junk)).tobytes()])], names=["weights"])
 
 
 def learn(docs: DataFrame, fit_rows: int = 8_000) -> np.ndarray | None:
-    """A scorer learned from all documents' votes and the shapes of about ``fit_rows`` of them.
+    """A scorer learned from all documents' votes and the features of about ``fit_rows`` of them.
 
     The rows are drawn by a hash of the text. Null and blank texts are left out; without
     any other, there is no scorer.
@@ -168,13 +185,13 @@ def learn(docs: DataFrame, fit_rows: int = 8_000) -> np.ndarray | None:
     share = int(min(1.0, fit_rows / counts.sum()) * 1_000_000)
     drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
     # The draw has a bounded size, so one task can hold it; the driver only gets the weights.
-    examples = drawn.mapInArrow(_examples(junk), "junk double, shapes binary").repartition(1)
-    found = examples.sortWithinPartitions("junk", "shapes").mapInArrow(_fit, "weights binary").first()
+    examples = drawn.mapInArrow(_examples(junk), "junk double, features binary").repartition(1)
+    found = examples.sortWithinPartitions("junk", "features").mapInArrow(_fit, "weights binary").first()
     return None if found is None else np.frombuffer(found["weights"], np.float32)
 
 
 def _quality(block: H.Block, weights: np.ndarray | None) -> np.ndarray:
-    junk = np.full(len(block), -30.0) if weights is None else shapes(block) @ weights[:-1] + weights[-1]
+    junk = np.full(len(block), -30.0) if weights is None else features(block) @ weights[:-1] + weights[-1]
     junk[_per_text(H.NOT_SPACE[block.data], block.offsets) == 0] = 500
     return 1 / (1 + np.exp(np.clip(junk, -500, 500)))
 

@@ -58,6 +58,16 @@ def test_quality_rejects_junk_and_keeps_the_rest(spark, zone):
     assert counts[0, False] > 0.9 * (counts[0, False] + counts.get((0, True), 0))
 
 
+def test_quality_rejects_a_text_that_only_repeats_a_sentence(spark, zone):
+    docs = read_table(spark, zone, "documents")
+    good = read_table(spark, zone, "labels").filter("quality = 1").select("doc_id")
+    texts = [r["text"] for r in docs.join(good, "doc_id").filter("n_chars > 1000").orderBy("doc_id").limit(50).collect()]
+    said = [t.replace("\n", " ")[:150].rsplit(" ", 1)[0] + ". " for t in texts]
+    model = quality.learn(docs)
+    found = {r["doc_id"]: r["accepted"] for r in quality.score(documents(spark, [*said, *(s * 100 for s in said)]), model).collect()}
+    assert sum(found[i] for i in range(50)) > 45 and not any(found[i] for i in range(50, 100))
+
+
 def test_odd_rows_get_a_score(spark):
     docs = documents(spark, ODD)
     assert quality.learn(docs.limit(0)) is None and toxicity.learn(docs, spark.createDataFrame([], "doc_id bigint, toxic int")) is None
