@@ -168,22 +168,30 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([fit(np.concatenate(values), np.concatenate(junk)).tobytes()])], names=["weights"])
 
 
+def draw(docs: DataFrame, share: float) -> DataFrame:
+    """``doc_id, text`` of about this share of the rows, the same on every run.
+
+    The hash covers id and text, so that a text which many documents hold is drawn as often
+    as its share of the rows; rows equal in both count as one.
+    """
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
+    return docs.select("doc_id", "text").filter(place < int(share * (1 << 40))).distinct()
+
+
 def learn(docs: DataFrame, fit_rows: int = 8_000) -> np.ndarray | None:
     """A scorer learned from all documents' votes and the features of about ``fit_rows`` of them.
 
-    The rows are drawn by a hash of the text. Null and blank texts are left out; without
-    any other, there is no scorer.
+    Null and blank texts are left out; without any other, there is no scorer.
     """
-    texts = docs.select("text").filter(F.col("text").rlike(r"\S"))
-    rows = texts.mapInArrow(_count, "pattern bigint, n bigint").groupBy("pattern").agg(F.sum("n").alias("n")).collect()
+    texts = docs.select("doc_id", "text").filter(F.col("text").rlike(r"\S"))
+    rows = texts.select("text").mapInArrow(_count, "pattern bigint, n bigint").groupBy("pattern").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(3 ** len(LABELLERS))
     for row in rows:  # one row per pattern of votes at most
         counts[row["pattern"]] = row["n"]
     if not counts.sum():
         return None
     junk, _ = trust(counts)
-    share = int(min(1.0, fit_rows / counts.sum()) * 1_000_000)
-    drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    drawn = draw(texts, min(1.0, fit_rows / counts.sum())).select("text")
     # The draw has a bounded size, so one task can hold it; the driver only gets the weights.
     examples = drawn.mapInArrow(_examples(junk), "junk double, features binary").repartition(1)
     found = examples.sortWithinPartitions("junk", "features").mapInArrow(_fit, "weights binary").first()

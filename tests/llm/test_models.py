@@ -68,6 +68,14 @@ def test_quality_rejects_a_text_that_only_repeats_a_sentence(spark, zone):
     assert sum(found[i] for i in range(50)) > 45 and not any(found[i] for i in range(50, 100))
 
 
+def test_copies_of_a_text_are_drawn_by_their_share(spark):
+    rows = [(i, "the same") for i in range(3000)] + [(None, "no id")] * 3000
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    drawn = [r["text"] for r in quality.draw(docs, 0.1).collect()]
+    assert 200 < drawn.count("the same") < 400 and drawn.count("no id") <= 1
+    assert quality.draw(docs, 1.0).count() == 3001
+
+
 def test_odd_rows_get_a_score(spark):
     docs = documents(spark, ODD)
     assert quality.learn(docs.limit(0)) is None and toxicity.learn(docs, spark.createDataFrame([], "doc_id bigint, toxic int")) is None
