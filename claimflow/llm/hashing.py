@@ -2,8 +2,10 @@
 
 Texts arrive as Arrow string columns. A block joins neighbouring texts into one
 byte array, so that numpy handles thousands of words per call instead of one.
-A run's hash is a polynomial over its bytes, read off prefix sums modulo 2**64
-and then mixed, so it costs the same for runs of any length.
+A run's hash is a polynomial over its bytes, read off prefix sums, so it costs the same
+for runs of any length. ``run_hashes`` counts modulo 2**64, which is fast and good enough
+for features. Some very regular texts of a thousand bytes and more collide there, so what
+has to tell texts apart uses ``text_hashes``, which counts modulo a prime with two bases.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -120,12 +124,80 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+PRIME = (1 << 31) - 1
+_SHIFT = np.uint64(31)
+
+
+def _fold(x: np.ndarray) -> np.ndarray:
+    """The same value modulo the prime, below 2**32 for products of two reduced values."""
+    return (x & np.uint64(PRIME)) + (x >> _SHIFT)
+
+
+class _PrimePowers:
+    """Powers of the two bases and of their inverses, modulo the prime, extended as needed."""
+
+    bases = (1_103_515_245, 747_796_405)
+    tables: list[np.ndarray] = []
+
+    @classmethod
+    def upto(cls, n: int) -> list[np.ndarray]:
+        if not cls.tables or len(cls.tables[0]) < n:
+            cls.tables = [cls._powers(b, max(n, BLOCK_BYTES)) for base in cls.bases for b in (base, pow(base, -1, PRIME))]
+        return cls.tables
+
+    @staticmethod
+    def _powers(base: int, n: int) -> np.ndarray:
+        out = np.ones(1, np.uint64)
+        while len(out) < n:
+            out = np.concatenate([out, out * np.uint64(pow(base, len(out), PRIME)) % np.uint64(PRIME)])
+        return out[:n]
+
+
+def _span_hashes(codes: tuple[np.ndarray, np.ndarray], firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of ranges of a sequence whose items have a code below 2**31 for either base."""
+    n = len(codes[0])
+    tables, parts = _PrimePowers.upto(n + 1), []
+    for code, up, down in zip(codes, tables[::2], tables[1::2]):
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_fold(code * up[:n]), out=sums[1:])
+        parts.append((sums[stops] - sums[firsts]) % np.uint64(PRIME) * down[firsts] % np.uint64(PRIME))
+    return mix((parts[0] << _SHIFT | parts[1]) + (stops - firsts).astype(np.uint64) * np.uint64(_BASE))
+
+
+_PRIME_CODES = [constants(256, seed) >> np.uint64(34) | np.uint64(1) for seed in (11, 12)]
+
+
+def text_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of ``data[start:end]`` for every run, safe for regular texts."""
+    return _span_hashes(tuple(codes[data] for codes in _PRIME_CODES), starts, ends)
+
+
 def span_hashes(hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the sequence ``hashes[first:stop]`` for every range."""
-    up, down = _Powers.upto(len(hashes) + 1)
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * up[:len(hashes)], out=sums[1:])
-    return mix((sums[stops] - sums[firsts]) * down[firsts] + (stops - firsts).astype(np.uint64))
+    """A 64-bit hash of the sequence ``hashes[first:stop]`` for every range, likewise safe."""
+    return _span_hashes((_fold(hashes) % np.uint64(PRIME), _fold(mix(hashes)) % np.uint64(PRIME)), firsts, stops)
+
+
+SLOT_BITS = 27
+
+
+def slots(hashes: DataFrame) -> np.ndarray:
+    """A set of 64-bit hashes (one column) as a bitmap of 16 MB, however many there are.
+
+    Hashes are found by their leading bits, so others may pass as members, the more the
+    fuller it is. It serves to leave out early what a later exact step would drop anyway.
+    """
+    slot = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - SLOT_BITS)
+    words = hashes.groupBy(F.shiftright(slot, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))).alias("bits")).toArrow()
+    out = np.zeros(1 << SLOT_BITS - 6, np.uint64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def among(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be a member of the set that ``slots`` made."""
+    slot = hashes >> np.uint64(64 - SLOT_BITS)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def grams(hashes: np.ndarray, bounds: np.ndarray, n: int, seed: int = 2) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from claimflow.llm import language, packing, quality, toxicity, warc
 from claimflow.llm.contamination import contamination
 from claimflow.llm.near_duplicates import near_duplicates
+from claimflow.llm.phrases import mine_phrases
+from claimflow.llm.repeated_bytes import remove_repeated_bytes
 from claimflow.llm.repeated_lines import remove_repeated_lines
 from claimflow.llm.vector_search import top_k
 from claimflow.session import Workspace
@@ -77,3 +79,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality, learned from how simple labellers agree, and whether it is accepted."""
     docs = read_table(spark, root, "documents")
     return quality.score(docs, quality.learn(docs))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document also stands earlier, in strings of 100 bytes, and a digest of the rest."""
+    size = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["first"])
+    found = remove_repeated_bytes(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", (F.octet_length("kept") + size).alias("n_bytes"), size.alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def strongest_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of every language whose words stand together most, for how frequent they are."""
+    return mine_phrases(read_table(spark, root, "documents").select("lang", "text"))
