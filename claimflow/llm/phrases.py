@@ -61,7 +61,7 @@ class _Words:
         starts, ends, bounds = H.runs(block, _WORD)
         chunk = np.repeat(np.arange(len(block)), np.diff(bounds))
         self.chunk, self.starts, self.ends = chunk, starts, ends
-        self.keys = H.mix(H.text_hashes(block.data, starts, ends) + langs[chunk])
+        self.keys = H.mix(H.text_hashes(block.data, starts, ends) + H.mix(langs)[chunk])
         self.copies = copies[chunk]
         ended = block.data[block.offsets[1:] - 1] == 0x0A
         self.owned = ended[chunk] | (np.arange(len(starts)) < bounds[1:][chunk] - 2)

@@ -26,7 +26,7 @@ def expected(rows, least, first, percent):
         for phrase, a in f.items():
             if len(phrase) == 1 or a < least:
                 continue
-            if len(phrase) == 2 and any(len(p) == 3 and phrase in (p[:2], p[1:]) and 100 * n >= percent * a for p, n in f.items()):
+            if len(phrase) == 2 and any(len(p) == 3 and phrase in (p[:2], p[1:]) and n >= least and 100 * n >= percent * a for p, n in f.items()):
                 continue
             score, k = min((1_000_000 * a * a // (f[phrase[:k]] * f[phrase[k:]]), k) for k in range(1, len(phrase)))
             found.append((-score, -a, " ".join(phrase).encode(), f[phrase[:k]], f[phrase[k:]]))
@@ -41,7 +41,7 @@ def found(df, **more):
 
 def test_phrases_equal_those_of_plain_counting(spark):
     draw = random.Random(3)
-    words = ["the", "Of", "new", "york", "CITY", "é", "über", "a\x00b", "x"] + [f"w{i}" for i in range(30)]
+    words = ["the", "Of", "new", "york", "CITY", "é", "über", "a\x00b", "de", "en"] + [f"w{i}" for i in range(30)]
     marks = [" ", " ", " ", "  ", "\t", ", ", ".", "\n", " \r\n "]
     rows = [(draw.choice(["en", "de", None]), "".join(draw.choice(words[:draw.choice((4, 9, 39))]) + draw.choice(marks) for _ in range(draw.randrange(1, 200))))
             for _ in range(300)]
