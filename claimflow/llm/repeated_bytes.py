@@ -28,7 +28,7 @@ from claimflow.session import Workspace
 #: Bytes of the short strings that choose the bucket.
 SHORT = 20
 #: Bytes of text whose suffixes make up a bucket.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 #: Documents sampled to find frequent hashes, and how often these occur there. Both only affect the balance of the buckets.
 SAMPLED, FREQUENT = 20_000, 20
 #: A piece holds no more suffixes than this, however regular a text is.
@@ -93,20 +93,16 @@ def _deal(length: int, buckets: int, frequent: np.ndarray) -> Callable:
             rank = np.empty(len(ids), np.int64)
             rank[np.lexsort((versions, ids))] = np.arange(len(ids))
             order = np.lexsort((first, rank[text]))
-            text, first, size, least = (x[order] for x in (text, first, size, least))
-            content = np.concatenate([H.text_hashes(whole.data[a:b + length], first[i:j] - a, first[i:j] - a + size[i:j] + length - 1)
-                                      for i, j, a, b in _stretches(first, size)])
             kind = np.full(len(text), _COPY)
-            kind[np.unique(content, return_index=True)[1]] = _TEXT
+            kind[order[np.unique(_hashes(whole.data, first, size, length, True)[order], return_index=True)[1]]] = _TEXT
             kind[(kind == _TEXT) & np.isin(least, frequent)] = _ALONE
             places = np.empty(len(text), _PLACES)
             places["id"], places["version"], places["start"] = ids[text], versions[text], first - whole.offsets[text]
             places["size"], places["key"] = size, least
-            alone = np.flatnonzero(kind == _ALONE)
+            alone = kind == _ALONE
             suffixes = np.repeat(places[alone], size[alone])
-            suffixes["start"] = _spread(places["start"][alone], size[alone])
-            at = _spread(first[alone], size[alone])
-            suffixes["key"], suffixes["size"] = _window_hashes(whole.data, at, length), 1
+            suffixes["start"], suffixes["size"] = _spread(places["start"][alone], size[alone]), 1
+            suffixes["key"] = _hashes(whole.data, first[alone], size[alone], length)
             dealt = {_TEXT: (places[kind == _TEXT], first[kind == _TEXT]), _ALONE: (suffixes, None), _COPY: (places[kind == _COPY], None)}
             dealt[_COPY][0]["key"] = H.mix(dealt[_COPY][0]["id"].astype(np.uint64))
             for kind, (rows, where) in dealt.items():
@@ -124,17 +120,19 @@ def _deal(length: int, buckets: int, frequent: np.ndarray) -> Callable:
 _DEALT = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("n", pa.int32()), ("places", pa.binary()), ("held", pa.binary())])
 
 
-def _stretches(first: np.ndarray, size: np.ndarray, step: int = 1 << 13) -> Iterator[tuple[int, int, int, int]]:
-    """Groups of neighbouring pieces, with the bytes they span, so that hashing never copies a whole batch."""
-    for i in range(0, len(first), step):
-        j = min(i + step, len(first))
-        yield i, j, int(first[i:j].min()), int((first[i:j] + size[i:j]).max())
+def _hashes(data: np.ndarray, first: np.ndarray, size: np.ndarray, length: int, whole: bool = False) -> np.ndarray:
+    """A hash of ``length`` bytes for every suffix of the pieces, which begin in order, or one for each whole piece.
 
-
-def _window_hashes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    if not len(at):
-        return np.zeros(0, np.uint64)
-    return H.text_hashes(data, at, at + length)
+    Hashing takes many times the memory of the bytes, so it goes through a megabyte at a time.
+    """
+    found = [np.zeros(0, np.uint64)]
+    cuts = np.flatnonzero(np.diff(first >> 20, prepend=-1))
+    for i, j in zip(cuts, [*cuts[1:], len(first)]):
+        begin, n = first[i:j] - first[i], size[i:j]
+        part = data[first[i]:first[i] + (begin + n).max() + length - 1]
+        at, stop = (begin, begin + n + length - 1) if whole else (at := _spread(begin, n), at + length)
+        found.append(H.text_hashes(part, at, stop))
+    return np.concatenate(found)
 
 
 def _pack(data: np.ndarray) -> bytes:
@@ -177,7 +175,10 @@ def _repeats_itself(data: np.ndarray, begin: np.ndarray, length: int) -> np.ndar
     """
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     last = length - SHORT
-    return (words[begin[:, None] + np.arange(last)] == words[begin + last][:, None]).any(axis=1)
+    found = np.zeros(len(begin), bool)
+    for k in range(last):
+        found |= words[begin + k] == words[begin + last]
+    return found
 
 
 def _sort_bucket(length: int) -> Callable:
@@ -203,8 +204,7 @@ def _sort_bucket(length: int) -> Callable:
             order = np.lexsort([rows[c] for c in ("start", "version", "id")])
             order = order[((often[which] > 1) | (rows["size"] > length - SHORT + 1) | _repeats_itself(data, begin, length))[order]]
             rows, sizes, data = rows[order], sizes[order], data[_spread(begin[order], sizes[order])]
-            at = _spread(np.cumsum(sizes) - sizes, rows["size"])
-            again = _later(_window_hashes(data, at, length))
+            again = _later(_hashes(data, np.cumsum(sizes) - sizes, rows["size"], length))
             piece = np.repeat(np.arange(len(rows)), rows["size"])
             edge = np.append(True, piece[1:] != piece[:-1]) if len(piece) else np.zeros(0, bool)
             begins = np.flatnonzero(again & (edge | ~np.append(False, again[:-1])[:len(again)]))
