@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 18
@@ -225,3 +225,8 @@ def grams(hashes: np.ndarray, bounds: np.ndarray, n: int, seed: int = 2) -> tupl
 def signed(x: np.ndarray) -> np.ndarray:
     """The same 64 bits as Spark's signed long."""
     return x.view(np.int64)
+
+
+def may_be_among(bitmap: np.ndarray, hashes: Column) -> Column:
+    """``among`` for a column of hashes."""
+    return F.arrow_udf(lambda keys: pa.array(among(bitmap, keys.to_numpy().view(np.uint64))), "boolean")(hashes)

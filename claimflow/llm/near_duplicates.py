@@ -58,7 +58,7 @@ def shingles(block: H.Block, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingle hashes of every text of a block, repeats included, and each text's range."""
     block.data = H.LOWER[block.data]
     starts, ends, bounds = H.runs(block, H.NOT_SPACE)
-    return H.grams(H.run_hashes(block.data, starts, ends), bounds, words)
+    return H.grams(H.text_hashes(block.data, starts, ends), bounds, words)
 
 
 def distinct(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

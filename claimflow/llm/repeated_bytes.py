@@ -269,9 +269,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_column: str = "
     covered = work.save(spans.groupBy("id", "version").agg(F.collect_list(F.struct("first", "stop")).alias("spans")), "covered")
 
     changed = H.slots(covered.select(F.xxhash64("id", "version")))
-    may_change = F.arrow_udf(lambda keys: pa.array(H.among(changed, keys.to_numpy().view(np.uint64))), "boolean")
     rows = docs.select(F.struct("*").alias("row"), *_key(id_column, text_column), F.coalesce(text_column, F.lit("")).alias("text"))
-    rows = rows.withColumn("may_change", may_change(F.xxhash64("id", "version")))
+    rows = rows.withColumn("may_change", H.may_be_among(changed, F.xxhash64("id", "version")))
     cut = F.arrow_udf(_cut, "kept binary, removed array<struct<first int, stop int>>")
     found = rows.filter("may_change").join(covered.hint("merge"), ["id", "version"], "left").select("row", cut("text", "spans").alias("cut"))
     whole = rows.filter("not may_change").select("row", F.struct(

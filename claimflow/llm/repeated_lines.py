@@ -38,7 +38,7 @@ def _sentences(block: H.Block) -> H.Block:
 def _line_windows(block: H.Block, size: int) -> tuple[np.ndarray, ...]:
     """Text, two hashes, first byte and end of every ``size`` consecutive lines."""
     starts, ends, bounds = H.runs(block, _IN_LINE)
-    lines = H.run_hashes(block.data, starts, ends)
+    lines = H.text_hashes(block.data, starts, ends)
     (hash_a, ranges), (hash_b, _) = (H.grams(lines, bounds, size, seed) for seed in (2, 5))
     text = np.repeat(np.arange(len(block)), np.diff(ranges))
     at = np.arange(len(text)) - ranges[text] + bounds[text]
@@ -59,18 +59,32 @@ def _sentence_windows(block: H.Block, words: int) -> tuple[np.ndarray, ...]:
     onward, back = stops <= bounds[text + 1], firsts >= bounds[text]
     pairs = np.unique(np.append((np.arange(n) * (n + 1) + stops)[onward], (firsts * (n + 1) + np.arange(1, n + 1))[back]))
     firsts, stops = pairs // (n + 1), pairs % (n + 1)
-    hashes = H.run_hashes(block.data, starts, ends)
+    hashes = H.text_hashes(block.data, starts, ends)
     hash_a, hash_b = (H.span_hashes(h, firsts, stops) for h in (hashes, H.mix(hashes ^ np.uint64(5))))
     return text[firsts], hash_a, hash_b, starts[firsts], ends[stops - 1]
 
 
-def _windows(size: int, words: int):
+def _found(batch: pa.RecordBatch, size: int, words: int) -> Iterator[tuple[H.Block, H.Block, tuple[np.ndarray, ...]]]:
+    for block in H.blocks(batch["text"]):
+        split = _sentences(block)
+        yield block, split, tuple(np.concatenate(c) for c in zip(_line_windows(block, size), _sentence_windows(split, words)))
+
+
+def _hashes(size: int, words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, (_, hash_a, _, _, _) in _found(batch, size, words):
+                yield pa.RecordBatch.from_arrays([pa.array(H.signed(hash_a))], names=["hash"])
+    return run
+
+
+def _windows(size: int, words: int, repeated: np.ndarray):
+    """The windows whose first hash may be in the bitmap ``repeated``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in H.blocks(batch["text"]):
-                split = _sentences(block)
-                text, hash_a, hash_b, begin, end = (
-                    np.concatenate(c) for c in zip(_line_windows(block, size), _sentence_windows(split, words)))
+            for block, split, found in _found(batch, size, words):
+                again = H.among(repeated, found[1])
+                text, hash_a, hash_b, begin, end = (c[again] for c in found)
                 breaks = np.flatnonzero(split.data == 0x0A)
                 before = np.searchsorted(breaks, block.offsets[:-1])[text]
                 rows = pa.array(text + block.first)
@@ -124,7 +138,10 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3, id_column: str = "do
     work = Workspace(docs.sparkSession, "repeated-lines")
     row = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("bigint").alias("id"),
                       F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"))
-    windows = work.save(row.select("id", "version", "text").mapInArrow(_windows(window, words), _WINDOWS), "windows")
+    # Most windows occur once. Counting their hashes alone first keeps them from being written and shuffled whole.
+    hashes = row.select("text").mapInArrow(_hashes(window, words), "hash bigint").groupBy("hash").count()
+    again = H.slots(hashes.filter("count > 1").select("hash"))
+    windows = work.save(row.select("id", "version", "text").mapInArrow(_windows(window, words, again), _WINDOWS), "windows")
     place = F.struct("id", "version", "first", "last")
     repeated = (windows.groupBy("hash_a", "hash_b").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n"))
                 .filter("n > 1").drop("n"))
@@ -135,10 +152,14 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3, id_column: str = "do
              .select("id", "version", begin.alias("first"), "last").filter("first <= last"))
     covered = later.groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("covered"))
     # The list of covered passages grows with the corpus, so it is shuffled at every size and never broadcast.
-    covered = work.finish(covered).hint("merge").select(
-        F.col("id").alias("of_id"), F.col("version").alias("of_version"), "covered")
-
-    joined = row.join(covered, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")), "left")
+    covered = work.finish(covered).select(F.col("id").alias("of_id"), F.col("version").alias("of_version"), "covered")
+
+    # Texts that lose nothing go past the join, so only the others are shuffled.
+    changed = H.slots(covered.select(F.xxhash64("of_id", "of_version")))
+    row = row.withColumn("may_change", H.may_be_among(changed, F.xxhash64("id", "version")))
+    same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))
+    joined = row.filter("may_change").join(covered.hint("merge"), same, "left").select("row", "text", "covered").union(
+        row.filter("not may_change").select("row", "text", F.lit(None).cast(covered.schema["covered"].dataType)))
     found = F.arrow_udf(_cut_all, "text string, lines int")(F.when(F.col("covered").isNotNull(), F.col("text")), "covered")
     joined = joined.withColumn("rest", found)
     text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.col("rest.text"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from claimflow.llm.contamination import contamination
+from claimflow.llm.near_duplicates import near_duplicates
 from claimflow.llm.repeated_lines import remove_repeated_lines
 from texts import ODD, documents, sentences
 
@@ -63,3 +65,63 @@ def test_hits_equal_those_of_all_windows(spark):
     got = contamination(documents(spark, texts), benchmark).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in got} == wanted
     assert all(r["n_hit"] == 0 for r in contamination(documents(spark, texts), benchmark.limit(0)).collect())
+
+
+def repeated_windows(texts: list) -> dict:
+    """Each text's sentences after removal, by a plain loop over both kinds of windows."""
+    seen, out = {}, {}
+    for i, text in enumerate(texts):
+        lines, sentences_, line_of = (text or "").split("\n"), [], []
+        for n, line in enumerate(lines):
+            parts = re.split("(?<=[.!?]) ", line)
+            sentences_ += parts
+            line_of += [n] * len(parts)
+        gone, full = set(), [n for n, line in enumerate(lines) if line]
+        spans = [(("lines", *(lines[n] for n in full[k:k + 3])), line_of.index(full[k]), len(line_of) - 1 - line_of[::-1].index(full[k + 2]))
+                 for k in range(len(full) - 2)]
+        held = [n for n, s in enumerate(sentences_) if s]
+        count = [len(sentences_[n].split()) for n in held]
+        runs = set()
+        for k in range(len(held)):
+            runs |= {next(((k, e) for e in range(k, len(held)) if sum(count[k:e + 1]) >= 50), None),
+                     next(((b, k) for b in range(k, -1, -1) if sum(count[b:k + 1]) >= 50), None)}
+        spans += [(("words", *(sentences_[n] for n in held[b:e + 1])), held[b], held[e]) for b, e in runs - {None}]
+        for key, first, last in sorted(spans, key=lambda s: s[1:]):
+            if key not in seen:
+                seen[key] = (i, last)
+            else:
+                of, until = seen[key]
+                gone |= set(range(max(first, until + 1) if of == i else first, last + 1))
+        rest, at = "", None
+        for n, sentence in enumerate(sentences_):
+            if n not in gone:
+                rest += ("" if at is None else " " if line_of[n] == at else "\n") + sentence
+                at = line_of[n]
+        out[i] = rest
+    return out
+
+
+def test_removal_equals_that_of_a_plain_loop(spark):
+    draw = random.Random(5)
+    said = [" ".join(sentences(s, 4 + s % 17)) + ".!?"[s % 3] for s in range(60)]
+    texts = []
+    for _ in range(60):
+        start, parts = draw.randrange(40), []
+        for s in [*said[start:start + draw.randrange(3, 20)], *draw.sample(said, 4)]:
+            parts += [s, draw.choice([" ", " ", "\n", "\n\n"])]
+        texts.append("".join(parts[:-1]))
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == repeated_windows(texts)
+
+
+def regular(length: int, flipped: bool) -> str:
+    """A Thue-Morse string, on which hashes modulo a power of two collide."""
+    return "".join("ab"[(i.bit_count() + flipped) % 2] for i in range(length))
+
+
+def test_regular_texts_stay_apart(spark):
+    texts = [regular(n, f) for n in (1024, 2048, 4096, 8192) for f in (False, True)]
+    lines = ["\n".join([t, t[::-1] + "c", t + "d"]) for t in texts]
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(spark, lines)).collect()} == dict(enumerate(lines))
+    found = near_duplicates(documents(spark, texts), shingle_words=3, similarity_percent=85).collect()
+    assert all(r["doc_id"] == r["component_id"] for r in found)
