@@ -124,6 +124,16 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """``run_hashes`` of the ``size`` bytes at every place."""
+    up, down = _Powers.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * up[:len(data)], out=sums[1:])
+    out = sums[size:] - sums[:-size]
+    out *= down[:len(out)]
+    return mix(out)
+
+
 PRIME = (1 << 31) - 1
 _SHIFT = np.uint64(31)
 

@@ -35,38 +35,43 @@ SAMPLED, FREQUENT = 20_000, 20
 PIECE = 1 << 15
 _TEXT, _ALONE, _COPY = 0, 1, 2
 _CODEC = pa.Codec("zstd", compression_level=3)
-_PLACES = np.dtype([("id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("size", "<i4"), ("key", "<u8")])
+_PLACES = np.dtype([("id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("size", "<i4"), ("key", "<u8"), ("itself", "?")])
 
 
-def _least(data: np.ndarray, length: int) -> np.ndarray:
-    """For every string of ``length`` bytes the smallest hash of the short strings in it."""
-    at = np.arange(len(data) - SHORT + 1)
-    hashes = H.run_hashes(data, at, at + SHORT)
+def _least(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every string of ``length`` bytes the smallest hash of the short strings in it, and whether it begins with that one."""
+    hashes = H.rolling_hashes(data, SHORT)
     width, count = length - SHORT + 1, len(data) - length + 1
     rows = np.full(-(-len(hashes) // width) * width, np.uint64(2 ** 64 - 1))
     rows[:len(hashes)] = hashes
     rows = rows.reshape(-1, width)
     onward = np.minimum.accumulate(rows, axis=1).ravel()
     back = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(back[:count], onward[width - 1:width - 1 + count])
+    least = np.minimum(back[:count], onward[width - 1:width - 1 + count])
+    return least, hashes[:count] == least
 
 
 def _pieces(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of suffixes with the same smallest hash: text, first byte in the batch, number of suffixes, hash."""
+    """Runs of suffixes with the same smallest hash: text, first byte in the batch, number of suffixes, hash.
+
+    The last value says whether suffixes of one piece may be equal. Then the smallest hash stands in
+    the piece twice, so a suffix other than the last begins with it.
+    """
     found, base = [], 0
     for block in H.blocks(texts):
         if len(block.data) >= length:
-            least = _least(block.data, length)
+            least, leading = _least(block.data, length)
             at = np.arange(len(least))
             text = np.repeat(np.arange(len(block)), np.diff(block.offsets))[:len(least)]
             whole = at + length <= block.offsets[text + 1]
             new = np.append(True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])) | ((at - block.offsets[text]) % PIECE == 0)
             first = np.flatnonzero(new & whole)
             stop = np.minimum(np.append(np.flatnonzero(new), len(least))[np.cumsum(new)[first]], block.offsets[text[first] + 1] - length + 1)
-            found.append((text[first] + block.first, first + base, stop - first, least[first]))
+            inner = np.append(0, np.cumsum(leading))
+            found.append((text[first] + block.first, first + base, stop - first, least[first], inner[stop - 1] > inner[first]))
         base += len(block.data)
     if not found:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, bool))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -85,7 +90,7 @@ def _deal(length: int, buckets: int, frequent: np.ndarray) -> Callable:
     """The pieces of each batch, packed per bucket: text, suffixes dealt alone, and copies of earlier pieces."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, first, size, least = _pieces(batch["text"], length)
+            text, first, size, least, itself = _pieces(batch["text"], length)
             if not len(text):
                 continue
             whole = next(H.blocks(batch["text"], 1 << 60))
@@ -98,7 +103,7 @@ def _deal(length: int, buckets: int, frequent: np.ndarray) -> Callable:
             kind[(kind == _TEXT) & np.isin(least, frequent)] = _ALONE
             places = np.empty(len(text), _PLACES)
             places["id"], places["version"], places["start"] = ids[text], versions[text], first - whole.offsets[text]
-            places["size"], places["key"] = size, least
+            places["size"], places["key"], places["itself"] = size, least, itself
             alone = kind == _ALONE
             suffixes = np.repeat(places[alone], size[alone])
             suffixes["start"], suffixes["size"] = _spread(places["start"][alone], size[alone]), 1
@@ -112,8 +117,8 @@ def _deal(length: int, buckets: int, frequent: np.ndarray) -> Callable:
                 for a, b in zip(cuts, [*cuts[1:], len(order)]):
                     own = order[a:b]
                     held = b"" if where is None else _pack(whole.data[_spread(where[own], rows["size"][own] + length - 1)])
-                    yield pa.RecordBatch.from_pylist([{"bucket": int(bucket[own[0]]), "kind": kind, "n": len(own), "places": _pack_places(rows[own]),
-                                                       "held": held}], schema=_DEALT)
+                    yield pa.RecordBatch.from_pylist([{"bucket": int(bucket[own[0]]), "kind": kind, "n": len(own),
+                                                       "places": _pack_places(rows[own], kind), "held": held}], schema=_DEALT)
     return run
 
 
@@ -144,17 +149,20 @@ def _unpack(held: bytes) -> np.ndarray:
     return np.frombuffer(_CODEC.decompress(held[8:], int.from_bytes(held[:8], "little"), asbytes=True), np.uint8)
 
 
-def _pack_places(rows: np.ndarray) -> bytes:
-    """Column by column, ids as differences, which compresses better."""
-    columns = [np.diff(rows["id"], prepend=np.int64(0)), *(rows[c] for c in _PLACES.names[1:])]
-    return _pack(np.frombuffer(b"".join(c.tobytes() for c in columns), np.uint8))
+def _pack_places(rows: np.ndarray, kind: int) -> bytes:
+    """Column by column and byte by byte, ids as differences, which compresses better."""
+    ids = np.diff(rows["id"], prepend=np.int64(0))
+    # Half a hash tells the pieces of a bucket apart well enough to leave most of them out.
+    keys = rows["key"] if kind == _ALONE else rows["key"] >> np.uint64(32)
+    columns = [ids, *(rows[c] for c in _PLACES.names[1:-2]), keys, rows["itself"]]
+    return _pack(np.concatenate([np.ascontiguousarray(c).view(np.uint8).reshape(len(rows), -1).T.ravel() for c in columns]))
 
 
 def _unpack_places(held: bytes, n: int) -> np.ndarray:
     raw, out, at = _unpack(held), np.empty(n, _PLACES), 0
     for c in _PLACES.names:
         size = n * _PLACES[c].itemsize
-        out[c] = raw[at:at + size].view(_PLACES[c])
+        out[c] = np.ascontiguousarray(raw[at:at + size].reshape(-1, n).T).view(_PLACES[c]).ravel()
         at += size
     out["id"] = np.cumsum(out["id"])
     return out
@@ -167,20 +175,6 @@ def _later(hashes: np.ndarray) -> np.ndarray:
     return again
 
 
-def _repeats_itself(data: np.ndarray, begin: np.ndarray, length: int) -> np.ndarray:
-    """Whether two suffixes of a short piece may be equal.
-
-    If they are, both hold the piece's bytes from ``length - SHORT`` to ``length``, so these
-    bytes also stand further ahead. The first eight of them are looked for there.
-    """
-    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    last = length - SHORT
-    found = np.zeros(len(begin), bool)
-    for k in range(last):
-        found |= words[begin + k] == words[begin + last]
-    return found
-
-
 def _sort_bucket(length: int) -> Callable:
     """Spans of a bucket's suffixes whose first ``length`` bytes also start earlier."""
     def run(bucket: pa.Table) -> pa.Table:
@@ -202,7 +196,7 @@ def _sort_bucket(length: int) -> Callable:
             _, which, often = np.unique(rows["key"], return_inverse=True, return_counts=True)
             # A hash that occurs in one piece only has no equal suffixes, unless the piece repeats itself.
             order = np.lexsort([rows[c] for c in ("start", "version", "id")])
-            order = order[((often[which] > 1) | (rows["size"] > length - SHORT + 1) | _repeats_itself(data, begin, length))[order]]
+            order = order[((often[which] > 1) | rows["itself"])[order]]
             rows, sizes, data = rows[order], sizes[order], data[_spread(begin[order], sizes[order])]
             again = _later(_hashes(data, np.cumsum(sizes) - sizes, rows["size"], length))
             piece = np.repeat(np.arange(len(rows)), rows["size"])
