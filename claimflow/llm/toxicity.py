@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm import hashing as H
+from claimflow.session import Workspace
 
 BUCKETS = 1 << 20
 #: Bytes of a word's beginning that are terms of their own, beside the whole word.
@@ -123,53 +124,59 @@ def fit(rows: list[tuple[int, np.ndarray]], place: np.ndarray, size: int, factor
     return model
 
 
-def learn(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, features: int = 2048) -> Machine | None:
-    """Fit the machine on about ``fit_rows`` rows of ``labels (doc_id, toxic)``, drawn by a hash of the id.
+def learn(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, features: int = 2048) -> Machine:
+    """Fit the machine on about ``fit_rows`` ids of ``labels (doc_id, toxic)``, drawn by a hash of the id.
 
     The terms used are those whose presence differs most between the labels, by a chi-squared
-    test on the same rows, beyond what chance explains. The drawn labels are few by that bound, so they are broadcast and
-    texts are not shuffled. Rows with a null id or label are left out; without rows of both
-    labels there is no machine.
+    test on the same rows, beyond what chance explains. Rows with a null id or label are left
+    out. An id counts once, however often it is labelled (toxic if any label says so) or
+    repeated among the documents (the least text in order). The drawn labels are few by that
+    bound, so they are broadcast, and their texts are written once. Without documents of both
+    labels the machine knows no terms and gives every text the share of toxic labels, with
+    one toxic and two clean ones added, so that nothing is called toxic without evidence.
     """
     usable = labels.select(F.col("doc_id").alias("of_id"), F.col("toxic").cast("int").alias("label")).filter(
-        "of_id is not null and label in (0, 1)")
+        "of_id is not null and label in (0, 1)").groupBy("of_id").agg(F.max("label").alias("label"))
     share = fit_rows / max(usable.count(), fit_rows)
     drawn = usable.filter(F.pmod(F.xxhash64("of_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("of_id")).select(
-        "label", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+        F.broadcast(drawn), F.col("doc_id") == F.col("of_id"))
+    work = Workspace(docs.sparkSession, "toxicity")
+    rows = work.save(texts.groupBy("of_id", "label").agg(F.min("text").alias("text")).select("label", "text"), "drawn")
+    per_label = dict(rows.groupBy("label").count().collect())
+    clean, toxic = per_label.get(0, 0), per_label.get(1, 0)
+    if not clean or not toxic:
+        work.discard()
+        return Machine(np.full(BUCKETS, -1, np.int64), np.zeros(1), np.zeros((1, 1)), float(np.log((toxic + 1) / (clean + 2))))
     counts = rows.mapInArrow(_count, "bucket bigint, clean bigint, toxic bigint").groupBy("bucket").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    per_label = dict(rows.groupBy("label").count().collect())
-    if len(per_label) < 2:
-        return None
-    clean, toxic = per_label[0], per_label[1]
     expected = (F.col("clean") + F.col("toxic")) * toxic / (clean + toxic)
     gap = (F.abs(F.col("toxic") - expected) - 0.5) ** 2 / (expected * clean / (clean + toxic))
     best = counts.filter("clean + toxic > 2").filter(gap > CHANCE).orderBy(gap.desc(), "bucket").limit(features).select("bucket").toArrow()
     place = np.full(BUCKETS, -1, np.int64)
     place[best["bucket"].to_numpy()] = np.arange(best.num_rows)
     found = rows.mapInArrow(_examples(place), "label int, features array<bigint>").toArrow()
+    work.discard()
     examples = sorted(((label, np.array(f, np.int64)) for label, f in zip(found["label"].to_pylist(), found["features"].to_pylist())),
                       key=lambda r: (r[0], r[1].tobytes()))  # the same order on every run
     return fit(examples, place, max(1, best.num_rows))
 
 
-def _score(model: Machine | None):
+def _score(model: Machine):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in H.blocks(batch["text"]):
-                logits = np.zeros(len(block)) if model is None else model.logits(*known_terms(block, model.place), len(block))
+                logits = model.logits(*known_terms(block, model.place), len(block))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(block.first, len(block)), pa.array(1 / (1 + np.exp(-np.clip(logits, -500, 500))))],
                     names=["doc_id", "score"])
     return run
 
 
-def score(docs: DataFrame, model: Machine | None) -> DataFrame:
+def score(docs: DataFrame, model: Machine) -> DataFrame:
     """``doc_id, score`` for every row, from 0 to 1, by its whole text alone.
 
-    Null and empty texts get the score of a text without known terms. Without a machine
-    every score is 0.5. Ids may be null or repeat.
+    Null and empty texts get the score of a text without known terms. Ids may be null or repeat.
     """
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         _score(model), "doc_id bigint, score double")

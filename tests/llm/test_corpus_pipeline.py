@@ -47,3 +47,37 @@ def test_a_short_benchmark_item_only_drops_its_own_text(spark, tmp_path):
     gone = ["Yes!", "new york", " ".join(a[:9]), "so " + " ".join(a[25:35])]
     found = P.drop_contaminated(spark, rows_of(spark, list(enumerate(clean + gone))), root)
     assert kept(found) == sorted(enumerate(clean), key=str)
+
+
+def test_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    root = write_benchmark(spark, tmp_path, [PROSE[0]])
+    names = ("lines_removed", "of_id", "of_version", "version", "key", "row", "id")
+    docs = spark.createDataFrame([(i, t, *range(7)) for i, t in enumerate(PROSE + JUNK)],
+                                 "doc_id bigint, text string, " + ", ".join(f"{c} int" for c in names)).repartition(3)
+    for name, stage in P.STAGES[:-1]:
+        found = stage(spark, docs, root)
+        assert found.columns == docs.columns, name
+        assert {tuple(r[c] for c in names) for r in found.collect()} == {tuple(range(7))}, name
+
+
+def test_repeated_lines_leave_the_other_columns(spark):
+    shared = "\n".join(PROSE[:3])
+    rows = [(1, shared, 7), (2, "own\n" + shared, 8), (3, shared, 9), (4, "", 0), (None, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars int")
+    found = sorted(map(tuple, P.drop_repeated_lines(spark, docs, "").collect()), key=str)
+    assert found == sorted([(1, shared, 7), (2, "own", 3), (4, "", 0), (None, None, 0)], key=str)
+
+
+def test_packing_places_every_row(spark):
+    rows = [(1, PROSE[0] * 30), (1, PROSE[1]), (None, PROSE[2]), (3, ""), (4, None)]
+    pieces = P.pack(spark, rows_of(spark, rows), "").collect()
+    used = {}
+    for r in pieces:
+        used.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for places in used.values():
+        end = 0
+        for offset, length in sorted(places):
+            assert offset == end
+            end += length
+        assert end <= 1024
+    assert sum(r["length"] for r in pieces if r["start"] == 0) > 0 and sum(1 for r in pieces if r["start"] == 0) == len(rows)

@@ -78,8 +78,23 @@ def test_copies_of_a_text_are_drawn_by_their_share(spark):
 
 def test_odd_rows_get_a_score(spark):
     docs = documents(spark, ODD)
-    assert quality.learn(docs.limit(0)) is None and toxicity.learn(docs, spark.createDataFrame([], "doc_id bigint, toxic int")) is None
+    assert quality.learn(docs.limit(0)) is None 
     for model in (None, quality.learn(docs)):
         found = {r["doc_id"]: r["accepted"] for r in quality.score(docs, model).collect()}
         assert len(found) == len(ODD) and not any(found[i] for i in (0, 1, 2, 6))
-    assert {r["score"] for r in toxicity.score(docs, None).collect()} == {0.5}
+
+
+def test_nothing_is_toxic_without_evidence(spark):
+    docs = spark.createDataFrame([(i, f"some words {i}") for i in range(20)] + [(30, None)], "doc_id bigint, text string")
+    for labels in ([], [(i, 0) for i in range(10)], [(None, 1), (3, None), (99, 1)]):
+        model = toxicity.learn(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+        assert all(r["score"] < 0.5 for r in toxicity.score(docs, model).collect())
+
+
+def test_an_id_labelled_very_often_counts_once(spark):
+    texts = [(i, ("you awful fool " if i % 2 else "a fine day ") + f"t{i}") for i in range(60)]
+    docs = spark.createDataFrame(texts + [texts[1]] * 50, "doc_id bigint, text string")
+    once = spark.range(60).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    often = once.union(spark.range(100_000).selectExpr("1L as doc_id", "1 as toxic"))
+    a, b = (sorted(map(tuple, toxicity.score(docs, toxicity.learn(docs, labels)).collect())) for labels in (once, often))
+    assert a == b and all((score >= 0.5) == (i % 2 == 1) for i, score in a)
