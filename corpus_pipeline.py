@@ -21,18 +21,26 @@ from claimflow.sources.feeds import read_table
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality classifier, learned from these documents, accepts."""
+    """Documents that the quality classifier, learned from these documents, accepts.
+
+    Each row is judged by its text alone, so ids may be null or repeat.
+    """
     return quality.accepted(docs, quality.learn(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without passages that stand in an earlier one; those left without a word go."""
-    rest = remove_repeated_lines(docs, removed_column="lines_removed")
+    """Documents without passages that stand in an earlier one; those left without a word go.
+
+    Null ids come before all others. Rows equal in id and text lose the same lines.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rest = remove_repeated_lines(rows, removed_column="lines_removed")
     kept = rest.filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("lines_removed") == 0, F.col("n_chars")).otherwise(
-            F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+        new["n_chars"] = F.when(F.col("lines_removed") == 0, F.col("row.n_chars")).otherwise(
+            F.length("text")).cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -63,12 +71,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     if not short.isEmpty():
         texts = docs.select("doc_id", version, word_hashes(F.col("text")).alias("words"))
         hits = hits.union(texts.filter(F.size("words") < WINDOW).join(short, "words", "left_semi").select("doc_id", "version"))
-    hits = hits.select(F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"))
-    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("of_id")) & (version == F.col("of_version")), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), version)
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (rows["version"] == hits["version"])
+    return rows.join(hits, same, "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its place in sequences of 1024."""
+    """The documents' token ids in pieces, each with its place in sequences of 1024.
+
+    Every row is packed, whether its id is null, repeated or neither.
+    """
     return packing.pack_documents(docs)
 
 
@@ -82,9 +94,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents of a Parquet zone, each written and read again."""
-    work = Workspace(spark, "corpus")
-    docs = read_table(spark, root, "documents")
+    """Apply all stages to the documents of a Parquet zone, each written and read again.
+
+    A stage's table is removed once the next one is written.
+    """
+    docs, before = read_table(spark, root, "documents"), None
     for name, stage in STAGES:
+        work = Workspace(spark, f"corpus-{name}")
         docs = work.save(stage(spark, docs, root), name)
+        if before:
+            before.discard()
+        before = work
     return docs
