@@ -19,12 +19,17 @@ from claimflow.functions.ids import surrogate_id
 from claimflow.operators import enrich as J
 from claimflow.operators import entities as E
 from claimflow.operators import costs
+from claimflow.operators import patterns
+from claimflow.operators import practitioners
+from claimflow.operators import referrals
 from claimflow.operators import mapping as M
 from claimflow.operators import terminology as T
+from claimflow.operators.adherence import drug_adherence as adherence
 from claimflow.operators.dedupe import ascending_text, count_and_first, lookup_key_counts
 from claimflow.operators.limits import first_rows
 from claimflow.operators.profile import profile_feeds as feed_profiles
 from claimflow.operators.stays import hospital_stays as stays
+from claimflow.operators.stays import readmission_curve as readmissions
 from claimflow.operators.tiers import add_tier, provider_tiers
 from claimflow.plans import checks as C
 from claimflow.plans import pipeline
@@ -181,10 +186,13 @@ def curated_procedure_modifier(spark: SparkSession, root: str) -> DataFrame:
                     P.procedure_modifier_rows(_staged_procedure(spark, root)), sort=P.CLINICAL_SORT)
 
 
+def valid_diagnoses(spark: SparkSession, root: str) -> DataFrame:
+    """Valid line and admitting diagnoses; only the former are described by the diagnosis lookup."""
+    return P.diagnosis_rows(_staged_problem(spark, root), _staged_admitting_diagnosis(spark, root))
+
+
 def curated_diagnosis(spark: SparkSession, root: str) -> DataFrame:
-    lines = _lines(spark, root, "diagnosis")
-    rows = P.diagnosis_rows(E.stage_problem(lines, DEMO_RUN), E.stage_admitting_diagnosis(lines, DEMO_RUN))
-    return _publish(spark, "curated_diagnosis", rows, sort=P.CLINICAL_SORT)
+    return _publish(spark, "curated_diagnosis", valid_diagnoses(spark, root), sort=P.CLINICAL_SORT)
 
 
 def curated_drug(spark: SparkSession, root: str) -> DataFrame:
@@ -606,3 +614,54 @@ def payer_cost_report(spark: SparkSession, root: str) -> DataFrame:
 def profile_feeds(spark: SparkSession, root: str) -> DataFrame:
     """NULL, padded and distinct values of every column of every feed, per delivery month."""
     return feed_profiles(_feeds(spark, root, *FEEDS))
+
+
+# Analyses of patients, providers and charges.
+
+def _known_lines(spark: SparkSession, root: str) -> DataFrame:
+    f = _feeds(spark, root, "claim", "patient")
+    return J.known_patient_lines(f["claim"], f["patient"])
+
+
+def drug_adherence(spark: SparkSession, root: str) -> DataFrame:
+    """The share of days covered by dispensed supplies, per patient and drug class."""
+    return adherence(P.drug_rows(_staged_drug(spark, root)), S.read_feed(spark, root, "drug"), S.read_table(spark, root, "drug_supplies"))
+
+
+def link_providers(spark: SparkSession, root: str) -> DataFrame:
+    """The directory listings that mean the same practitioner, under one common id."""
+    return practitioners.link_listings(Workspace(spark, "link_providers"), S.read_table(spark, root, "provider_listings"))
+
+
+def referral_rank(spark: SparkSession, root: str) -> DataFrame:
+    """How central each provider is in the network of referrals."""
+    weights = referrals.referral_weights(_known_lines(spark, root), S.read_feed(spark, root, "provider"))
+    return referrals.referral_rank(Workspace(spark, "referral_rank"), weights)
+
+
+def charge_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Service lines charged far above or below what their procedure usually costs."""
+    return costs.charge_outliers(_known_lines(spark, root), DEMO_RUN.tenant)
+
+
+def codes_seen_together(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnoses that occur in the same patients more often than by chance."""
+    rows = valid_diagnoses(spark, root).select(F.col("source_consumer_id").alias("patient"), patterns.code_name().alias("code"))
+    return patterns.codes_together(Workspace(spark, "codes_seen_together"), rows)
+
+
+def care_pathways(spark: SparkSession, root: str) -> DataFrame:
+    """Procedures that many patients go through in the same order."""
+    rows = P.procedure_rows(_staged_procedure(spark, root)).select(
+        F.col("source_consumer_id").alias("patient"), patterns.code_name().alias("code"), F.col("start_date").alias("day"))
+    return patterns.pathways(Workspace(spark, "care_pathways"), rows)
+
+
+def claims_still_to_come(spark: SparkSession, root: str) -> DataFrame:
+    """Charges not yet delivered, estimated per service month."""
+    return costs.still_to_come(_known_lines(spark, root))
+
+
+def readmission_curve(spark: SparkSession, root: str) -> DataFrame:
+    """The chance of a readmission by days since discharge."""
+    return readmissions(hospital_stays(spark, root))

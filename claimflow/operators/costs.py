@@ -1,4 +1,4 @@
-"""Charges that change between deliveries: the current cost table, restated lines, and totals per payer.
+"""Charges that change between deliveries: the current cost table, restated lines, totals, outliers and what is still to come.
 
 A service line is delivered again when its charge changes. The latest delivery month
 holds; if that month has several charges, the smallest as text.
@@ -6,7 +6,7 @@ holds; if that month has several charges, the smallest as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions import rules
@@ -63,6 +63,11 @@ def restated_lines(lines: DataFrame, params: RunParams) -> DataFrame:
         F.lit(params.run_date).cast("date").alias("date_created"))
 
 
+def _measures() -> list:
+    return [F.count(F.lit(1)).alias("service_lines"), F.count_distinct("source_consumer_id").alias("patients"),
+            F.sum("paid_amount").alias("charged")]
+
+
 def payer_report(lines: DataFrame, plans: DataFrame, tenant: str) -> DataFrame:
     """Charges, service lines and patients per payer and service month, per payer, per month and in total."""
     costs = current_costs(charged_lines(lines, tenant, "PLAN_ID", "SVC_DT"), "PLAN_ID", "SVC_DT")
@@ -70,9 +75,60 @@ def payer_report(lines: DataFrame, plans: DataFrame, tenant: str) -> DataFrame:
     month = F.when(rules.parse_date("SVC_DT").isNotNull(), F.substring("SVC_DT", 1, 6))
     rows = costs.join(payers, "PLAN_ID", "left").withColumn("service_month", month)
     both = [F.col("payer_id"), F.col("service_month")]
-    totals = rows.groupingSets([both, both[:1], both[1:], []], *both).agg(
-        F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("service_lines"),
-        F.count_distinct("source_consumer_id").alias("patients"), F.sum("paid_amount").alias("charged"))
-    names = F.element_at(F.array(*[F.lit(x) for x in ("payer_month", "payer", "month", "total")]), (F.col("_level") + 1).cast("int"))
-    return totals.select(names.alias("level"), "payer_id", "service_month", "service_lines", "patients",
-                         F.col("charged").cast("decimal(28,2)").alias("charged"))
+    totals = rows.groupingSets([both, both[:1], both[1:]], *both).agg(F.grouping_id().alias("_level"), *_measures())
+    names = F.element_at(F.array(*[F.lit(x) for x in ("payer_month", "payer", "month")]), (F.col("_level") + 1).cast("int"))
+    # Aggregated without groups, so there is a total even where nothing was charged.
+    total = rows.agg(*_measures()).select(F.lit("total").alias("level"), *[F.lit(None).cast("string").alias(c) for c in ("payer_id", "service_month")],
+                                        "service_lines", "patients", "charged")
+    return totals.select(names.alias("level"), "payer_id", "service_month", "service_lines", "patients", "charged").union(total).withColumn(
+        "charged", F.col("charged").cast("decimal(28,2)"))
+
+
+def charge_outliers(lines: DataFrame, tenant: str) -> DataFrame:
+    """Service lines charged far above or below what their procedure usually costs in that year.
+
+    A charge is far off when its distance from the nearer quartile, as a ratio, exceeds the
+    ratio of the quartiles to the power of 1.5. Quartiles are exact: amounts are counted before they are put in
+    order, so a frequent procedure costs one row per distinct amount.
+    """
+    costs = current_costs(charged_lines(lines, tenant, "PRC_CD", "SVC_DT"), "PRC_CD", "SVC_DT").filter("paid_amount > 0").select(
+        *COST_KEY, F.col("PRC_CD").alias("procedure_code"), F.year(rules.parse_date("SVC_DT")).alias("service_year"), "paid_amount").filter(
+        "procedure_code is not null and service_year is not null")
+    group = ("procedure_code", "service_year")
+    counts = costs.groupBy(*group, "paid_amount").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*group).orderBy("paid_amount"))
+    ranked = counts.select(*group, "paid_amount", upto.alias("upto"), F.sum("n").over(Window.partitionBy(*group)).alias("total"))
+    quartile = lambda k: F.min(F.when(4 * F.col("upto") >= k * F.col("total"), F.col("paid_amount")))
+    usual = ranked.groupBy(*group).agg(quartile(1).alias("low_quartile"), quartile(3).alias("high_quartile"))
+    paid, low, high = (F.col(c).cast("double") for c in ("paid_amount", "low_quartile", "high_quartile"))
+    reach = F.pow(high / low, 1.5)
+    side = F.when(paid > high * reach, "high").when(paid < low / reach, "low")
+    return costs.join(usual, list(group)).withColumn("side", side).filter("side is not null").select(
+        *COST_KEY, *group, "paid_amount", "low_quartile", "high_quartile", "side")
+
+
+def still_to_come(lines: DataFrame, last_month: str = "202312") -> DataFrame:
+    """Per service month, the charges delivered by ``last_month`` and an estimate of those that are still to come.
+
+    Charges are added up per service month and delay in months. From months old enough to
+    show it, a factor tells by how much charges grow from each delay to the next. A
+    month's charges are multiplied by the factors of all delays ahead of it.
+    """
+    index = lambda c: F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 5, 2).cast("int")
+    end = int(last_month[:4]) * 12 + int(last_month[4:])
+    dated = lines.select("PATIENT_ID", "CLAIM_ID", "SVC_NBR", "MONTH_ID", "SVC_DT", "SVC_CRGD_AMT", rules.amount("SVC_CRGD_AMT").alias("paid")).filter(
+        F.col("paid").isNotNull() & rules.parse_date("SVC_DT").isNotNull() & F.col("MONTH_ID").rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])\z")
+        & (F.col("MONTH_ID") >= F.substring("SVC_DT", 1, 6)) & (F.col("MONTH_ID") <= last_month))
+    once = keep_first(dated, ("PATIENT_ID", "CLAIM_ID", "SVC_NBR"), [F.asc("MONTH_ID"), F.asc("SVC_DT"), F.asc("SVC_CRGD_AMT")])
+    cells = once.groupBy(F.substring("SVC_DT", 1, 6).alias("service_month"), (index("MONTH_ID") - index("SVC_DT")).alias("delay")).agg(
+        F.sum("paid").alias("paid")).withColumn("age", F.lit(end) - index("service_month"))
+    # A cell counts for every delay from its own on that its month has already reached.
+    grown = cells.filter(F.greatest(F.col("delay") - 1, F.lit(0)) < F.col("age")).select(
+        "delay", "paid", F.explode(F.sequence(F.greatest(F.col("delay") - 1, F.lit(0)), F.col("age") - 1)).alias("at"))
+    before = F.sum(F.when(F.col("delay") <= F.col("at"), F.col("paid")).otherwise(0)).cast("double")
+    steps = grown.groupBy("at").agg(F.sum("paid").cast("double").alias("after"), before.alias("before")).select(
+        "at", F.when(F.col("before") > 0, F.col("after") / F.nullif("before", F.lit(0.0))).otherwise(1.0).alias("growth"))
+    factors = steps.select(F.explode(F.sequence(F.lit(0), "at")).alias("age"), "growth").groupBy("age").agg(F.product("growth").alias("factor"))
+    months = cells.groupBy("service_month", "age").agg(F.sum("paid").cast("decimal(28,2)").alias("delivered"))
+    return months.join(factors, "age", "left").withColumn("factor", F.coalesce("factor", F.lit(1.0))).select(
+        "service_month", "age", "delivered", "factor", (F.col("delivered").cast("double") * (F.col("factor") - 1)).alias("still_to_come"))

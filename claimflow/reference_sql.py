@@ -664,7 +664,49 @@ gaps AS (SELECT *, a - lag(d) OVER (PARTITION BY p ORDER BY a) AS gap FROM stays
 SELECT {TENANT} AS source_org_oid, p AS source_consumer_id, a AS admission_date, d AS discharge_date, claims,
        CAST(gap AS INT) AS days_since_discharge, coalesce(gap <= 30, false) AS readmission FROM gaps"""
 
+READMISSION_CURVE = f"""
+WITH stays AS ({HOSPITAL_STAYS}),
+times AS (SELECT discharge_date AS d, lead(admission_date) OVER (PARTITION BY source_consumer_id ORDER BY admission_date) AS n FROM stays),
+followed AS (SELECT least(coalesce(n, DATE '2023-12-31'), DATE '2023-12-31') - d AS days, coalesce(n <= DATE '2023-12-31', false) AS seen
+             FROM times WHERE d < DATE '2023-12-31'),
+counts AS (SELECT days, (SELECT count(*) FROM followed f WHERE f.days >= c.days) AS at_risk, count(*) AS readmitted
+           FROM followed c WHERE seen GROUP BY days)
+SELECT CAST(days AS INT) AS days, at_risk, readmitted,
+       1 - (SELECT product(1 - p.readmitted / p.at_risk) FROM counts p WHERE p.days <= c.days) AS chance FROM counts c"""
+
+CHARGE_OUTLIERS = f"""
+WITH {_CHARGED},
+lines AS (SELECT *, year({_date('SVC_DT')}) AS y FROM charged QUALIFY row_number() OVER (PARTITION BY PATIENT_ID, CLAIM_ID, SVC_NBR
+    ORDER BY MONTH_ID DESC, SVC_CRGD_AMT, PRC_CD NULLS LAST, SVC_DT NULLS LAST) = 1),
+placed AS (SELECT *, cume_dist() OVER (PARTITION BY PRC_CD, y ORDER BY paid) AS part FROM lines
+           WHERE paid > 0 AND PRC_CD IS NOT NULL AND y IS NOT NULL),
+usual AS (SELECT PRC_CD, y, min(paid) FILTER (part >= 0.25) AS low, min(paid) FILTER (part >= 0.75) AS high FROM placed GROUP BY ALL)
+SELECT {TENANT} AS source_org_oid, PATIENT_ID AS source_consumer_id, CLAIM_ID AS claim_identifier, SVC_NBR AS service_number,
+       PRC_CD AS procedure_code, CAST(y AS INT) AS service_year, paid AS paid_amount, low AS low_quartile, high AS high_quartile,
+       CASE WHEN paid > high THEN 'high' ELSE 'low' END AS side
+FROM placed JOIN usual USING (PRC_CD, y)
+WHERE paid > high * pow(high / low, 1.5) OR paid < low / pow(high / low, 1.5)"""
+
+_MONTH = "(CAST(substr({0}, 1, 4) AS INT) * 12 + CAST(substr({0}, 5, 2) AS INT))"
+CLAIMS_STILL_TO_COME = f"""
+WITH {_CHARGED},
+lines AS (SELECT *, {_MONTH.format('SVC_DT')} AS m, {_MONTH.format('MONTH_ID')} AS delivered_in FROM charged
+          WHERE {_date('SVC_DT')} IS NOT NULL AND regexp_full_match(MONTH_ID, '[0-9]{{4}}(0[1-9]|1[0-2])')
+            AND MONTH_ID BETWEEN substr(SVC_DT, 1, 6) AND '202312'
+          QUALIFY row_number() OVER (PARTITION BY PATIENT_ID, CLAIM_ID, SVC_NBR ORDER BY MONTH_ID, SVC_DT, SVC_CRGD_AMT) = 1),
+months AS (SELECT substr(SVC_DT, 1, 6) AS service_month, m, 2023 * 12 + 12 - m AS age, sum(paid) AS delivered FROM lines GROUP BY ALL),
+grid AS (SELECT m, d, coalesce((SELECT sum(paid) FROM lines l WHERE l.m = months.m AND delivered_in - l.m <= d), 0) AS c
+         FROM months, range((SELECT max(age) + 1 FROM months)) r(d)),
+steps AS (SELECT a.d, CASE WHEN sum(a.c) > 0 THEN CAST(sum(b.c) AS DOUBLE) / CAST(sum(a.c) AS DOUBLE) ELSE 1 END AS f
+          FROM grid a JOIN grid b ON a.m = b.m AND b.d = a.d + 1 WHERE a.m + a.d + 1 <= 2023 * 12 + 12 GROUP BY a.d),
+final AS (SELECT *, coalesce((SELECT product(f) FROM steps WHERE d >= age), 1) AS factor FROM months)
+SELECT service_month, age, CAST(delivered AS DECIMAL(28,2)) AS delivered, factor, CAST(delivered AS DOUBLE) * (factor - 1) AS still_to_come
+FROM final"""
+
 QUERIES = {
+    "readmission_curve": READMISSION_CURVE,
+    "charge_outliers": CHARGE_OUTLIERS,
+    "claims_still_to_come": CLAIMS_STILL_TO_COME,
     "curated_provider_tier": CURATED_PROVIDER_TIER,
     "join_provider_tier": JOIN_PROVIDER_TIER,
     "merge_cost_deliveries": MERGE_COST_DELIVERIES,

@@ -8,6 +8,9 @@ independent of the zone a run reads.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,17 +39,19 @@ def read_feed(spark: SparkSession, root: str, name: str, partitions: int | None
     return df.repartition(partitions) if partitions else df
 
 
-def check_files(spark: SparkSession, root: str, name: str) -> None:
-    """Fail when a feed's Parquet files hold other columns than the feed's.
+def check_files(spark: SparkSession, root: str, name: str, at_once: int = 16) -> None:
+    """Fail when any of a feed's Parquet files has other columns than the feed.
 
-    The files' footers are merged by Spark, so a misnamed or added column of a single file
-    shows. No rows are read.
+    Each file's own footer is read, in a small Spark job per file, so a file that lacks a
+    column is found even if others have it. No rows are read.
     """
     f = FEEDS[name]
-    found = spark.read.option("mergeSchema", True).parquet(table_path(root, f.table)).columns
-    if tuple(found) != f.columns:
-        wrong = sorted(set(found) ^ set(f.columns)) or "their order"
-        raise ValueError(f"files of feed {name} differ from its layout: {wrong}")
+    files = [unquote(path) for path in read_table(spark, root, f.table).inputFiles()]
+    with ThreadPoolExecutor(at_once) as pool:
+        for path, found in zip(files, pool.map(lambda p: spark.read.parquet(p).columns, files)):
+            if tuple(found) != f.columns:
+                wrong = sorted(set(found) ^ set(f.columns)) or "their order"
+                raise ValueError(f"{path} differs from the layout of feed {name}: {wrong}")
 
 
 def read_feeds(spark: SparkSession, root: str, names=CURATION_FEEDS) -> dict[str, DataFrame]:

@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import Row
 
 TABLES = ("claim_lines", "patients", "providers", "provider_tiers", "feed_lines", "health_plans",
-          "procedure_codes", "procedure_modifiers", "diagnosis_codes", "drug_products", "code_terms")
+          "procedure_codes", "procedure_modifiers", "diagnosis_codes", "drug_products", "drug_supplies", "provider_listings", "code_terms")
 
 
 def data_dir(sf: str) -> str:
@@ -36,6 +36,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01")))
+    if isinstance(v, float):
+        return float(f"{v:.9g}") if abs(v) > 1e-6 else 0.0
     if isinstance(v, dt.datetime):
         return v.isoformat()
     if isinstance(v, dt.date):

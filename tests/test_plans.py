@@ -69,3 +69,8 @@ def test_lookups_are_joined_only_where_they_are_read(spark, sf0001, name, joins)
 def test_dedupe_limits_rows_before_the_shuffle(spark, sf0001):
     text = plan_text(jobs.stage_procedure(spark, sf0001))
     assert "WindowGroupLimit" in text
+
+
+def test_the_diagnosis_lookup_describes_line_diagnoses_only(spark, sf0001):
+    text = plan_text(jobs.valid_diagnoses(spark, sf0001))
+    assert len(re.findall(r"ReadSchema: struct<[^>]*DIAG_SHORT_DESC", text)) == 1

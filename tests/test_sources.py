@@ -14,9 +14,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from claimflow import jobs
 from claimflow.operators.nested import flatten_claims
 from claimflow.operators.mapping import map_columns
-from claimflow.schemas import CLAIM_COLUMNS, FEEDS, string_schema
+from claimflow.schemas import CLAIM_COLUMNS, CURATION_FEEDS, FEEDS, string_schema
 from claimflow.sources import delimited as D
 from claimflow.sources import feeds as S
 from claimflow.sources import landing as L
@@ -179,6 +180,18 @@ def test_parquet_files_of_another_layout_fail_before_a_run(spark, tmp_path):
         S.check_files(spark, str(tmp_path), "patient")
 
 
+def test_one_file_without_a_column_stops_the_run_before_any_write(spark, sf0001, tmp_path, monkeypatch):
+    for name in CURATION_FEEDS:
+        S.read_feed(spark, sf0001, name).coalesce(1).write.parquet(S.table_path(str(tmp_path), FEEDS[name].table))
+    path = S.table_path(str(tmp_path), "claim_lines")
+    spark.read.parquet(path).limit(5).drop("NDC_CD").coalesce(1).write.mode("append").parquet(path)
+    out = tmp_path / "out"
+    monkeypatch.setattr(jobs, "run_folder", lambda *_: str(out))
+    with pytest.raises(ValueError, match="NDC_CD"):
+        jobs.curate_batch(spark, str(tmp_path))
+    assert not out.exists()
+
+
 @pytest.mark.parametrize("source", ["file://{0}/in", "{0}/in/*.txt", "{0}/other/../in"])
 def test_landing_never_writes_inside_an_input(spark, tmp_path, source):
     manifest = json.dumps([{"path": source.format(tmp_path), "schema": "patient"}])
