@@ -35,11 +35,12 @@ def _sentences(block: H.Block) -> H.Block:
     return H.Block(block.first, data, block.offsets)
 
 
-def _line_windows(block: H.Block, size: int) -> tuple[np.ndarray, ...]:
-    """Text, two hashes, first byte and end of every ``size`` consecutive lines."""
+def _line_windows(block: H.Block, size: int, second: bool) -> tuple[np.ndarray, ...]:
+    """Text, two hashes, first byte and end of every ``size`` consecutive lines; unless ``second``, both hashes are the first."""
     starts, ends, bounds = H.runs(block, _IN_LINE)
     lines = H.text_hashes(block.data, starts, ends)
-    (hash_a, ranges), (hash_b, _) = (H.grams(lines, bounds, size, seed) for seed in (2, 5))
+    hash_a, ranges = H.grams(lines, bounds, size, 2)
+    hash_b = H.grams(lines, bounds, size, 5)[0] if second else hash_a
     text = np.repeat(np.arange(len(block)), np.diff(ranges))
     at = np.arange(len(text)) - ranges[text] + bounds[text]
     # A shorter text has one gram, its whole sequence, but no window.
@@ -48,7 +49,7 @@ def _line_windows(block: H.Block, size: int) -> tuple[np.ndarray, ...]:
     return text, hash_a[whole], hash_b[whole], starts[at], ends[at + size - 1]
 
 
-def _sentence_windows(block: H.Block, words: int) -> tuple[np.ndarray, ...]:
+def _sentence_windows(block: H.Block, words: int, second: bool) -> tuple[np.ndarray, ...]:
     """The same of the shortest runs of sentences with ``words`` words, from and to every sentence."""
     starts, ends, bounds = H.runs(block, _IN_LINE)
     n, text = len(starts), np.repeat(np.arange(len(block)), np.diff(bounds))
@@ -60,20 +61,21 @@ def _sentence_windows(block: H.Block, words: int) -> tuple[np.ndarray, ...]:
     pairs = np.unique(np.append((np.arange(n) * (n + 1) + stops)[onward], (firsts * (n + 1) + np.arange(1, n + 1))[back]))
     firsts, stops = pairs // (n + 1), pairs % (n + 1)
     hashes = H.text_hashes(block.data, starts, ends)
-    hash_a, hash_b = (H.span_hashes(h, firsts, stops) for h in (hashes, H.mix(hashes ^ np.uint64(5))))
+    hash_a = H.span_hashes(hashes, firsts, stops)
+    hash_b = H.span_hashes(H.mix(hashes ^ np.uint64(5)), firsts, stops) if second else hash_a
     return text[firsts], hash_a, hash_b, starts[firsts], ends[stops - 1]
 
 
-def _found(batch: pa.RecordBatch, size: int, words: int) -> Iterator[tuple[H.Block, H.Block, tuple[np.ndarray, ...]]]:
+def _found(batch: pa.RecordBatch, size: int, words: int, second: bool = True) -> Iterator[tuple[H.Block, H.Block, tuple[np.ndarray, ...]]]:
     for block in H.blocks(batch["text"]):
         split = _sentences(block)
-        yield block, split, tuple(np.concatenate(c) for c in zip(_line_windows(block, size), _sentence_windows(split, words)))
+        yield block, split, tuple(np.concatenate(c) for c in zip(_line_windows(block, size, second), _sentence_windows(split, words, second)))
 
 
 def _hashes(size: int, words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, (_, hash_a, _, _, _) in _found(batch, size, words):
+            for _, _, (_, hash_a, _, _, _) in _found(batch, size, words, second=False):
                 yield pa.RecordBatch.from_arrays([pa.array(H.signed(hash_a))], names=["hash"])
     return run
 
