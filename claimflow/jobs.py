@@ -10,6 +10,7 @@ batch ``batch-0001`` and run date 2024-01-01, with no terminology table.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from claimflow.functions.ids import surrogate_id
 from claimflow.operators import enrich as J
 from claimflow.operators import entities as E
 from claimflow.operators import costs
+from claimflow.operators import privacy
 from claimflow.operators import patterns
 from claimflow.operators import practitioners
 from claimflow.operators import referrals
@@ -665,3 +667,14 @@ def claims_still_to_come(spark: SparkSession, root: str) -> DataFrame:
 def readmission_curve(spark: SparkSession, root: str) -> DataFrame:
     """The chance of a readmission by days since discharge."""
     return readmissions(hospital_stays(spark, root))
+
+
+def deidentify_claims(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """The research extract of the curated claims; without a ``secret`` a fresh one is drawn and forgotten.
+
+    Extracts made with one secret can be linked to each other, others can't.
+    """
+    patients, claims = P.patient_rows(_staged_patient(spark, root)), P.claim_rows(_staged_claim(spark, root))
+    areas = privacy.smallest_area(S.read_feed(spark, root, "claim"), DEMO_RUN.tenant)
+    return privacy.research_extract(Workspace(spark, "deidentify_claims"), claims, patients, areas,
+                                    secret or secrets.token_bytes(32))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import rules
 from claimflow.functions.ids import surrogate_id
-from claimflow.operators.dedupe import ascending_text, keep_first, valid_first
+from claimflow.operators.dedupe import keep_first, valid_first
 from claimflow.operators.enrich import ROLES, stamp_batch
 from claimflow.operators.terminology import resolve
 
@@ -34,6 +34,7 @@ class RunParams:
     terminology: DataFrame | None = None
     require_revenue_code: bool = True
     strict_admission_codes: bool = False
+    mergeable: bool = False  # staged rows carry PRECEDENCE, so that those of several deliveries can be merged
 
 
 def _validate(df: DataFrame, errors, warnings=()) -> DataFrame:
@@ -46,9 +47,25 @@ def _validate(df: DataFrame, errors, warnings=()) -> DataFrame:
     })
 
 
-def _finish(df: DataFrame, entity: str, key, survivor, columns) -> DataFrame:
-    kept = keep_first(df, key, [valid_first(), *survivor])
-    return kept.withColumn("id", surrogate_id(entity, *key)).select("id", *columns, *STATUS_COLUMNS)
+PRECEDENCE = "precedence"
+
+
+def _finish(df: DataFrame, params: RunParams, entity: str, key, survivor, columns) -> DataFrame:
+    """One row per key: a valid one first, then the smallest ``survivor`` values as text, NULLs last."""
+    order = [F.col(c) if isinstance(c, str) else c for c in survivor]
+    kept = keep_first(df, key, [valid_first(), *[c.asc_nulls_last() for c in order]])
+    rank = [F.struct(*[c.alias(f"by_{i:02d}") for i, c in enumerate(order)]).alias(PRECEDENCE)] if params.mergeable else []
+    return kept.withColumn("id", surrogate_id(entity, *key)).select("id", *columns, *STATUS_COLUMNS, *rank)
+
+
+def merge_staged(staged: DataFrame) -> DataFrame:
+    """The staged rows of all deliveries at once, from those that each delivery left (``mergeable``).
+
+    The first of the firsts is the first of all, so lines that lost within their own delivery
+    are not needed again. An id stands for its key.
+    """
+    ranks = [F.col(f"{PRECEDENCE}.{c}").asc_nulls_last() for c in staged.schema[PRECEDENCE].dataType.names]
+    return keep_first(staged, ("id",), [valid_first(), *ranks]).drop(PRECEDENCE)
 
 
 def stage_patient(patients: DataFrame, params: RunParams) -> DataFrame:
@@ -68,8 +85,8 @@ def stage_patient(patients: DataFrame, params: RunParams) -> DataFrame:
         rules.error_when(F.col("dob").isNull(), "PAT_BRTH_YR_NBR", "invalid_birth_year", F.col("dob_raw")),
         rules.error_when(F.col("gender").isNull(), "PAT_GENDER_CD", "not_in_enum", F.col("gender_raw")),
     ])
-    return _finish(df, "patient", ("source_org_oid", "source_consumer_id"),
-                   ascending_text(("dob_raw", "gender_raw")),
+    return _finish(df, params, "patient", ("source_org_oid", "source_consumer_id"),
+                   ("dob_raw", "gender_raw"),
                    ("source_org_oid", "source_consumer_id", "type", "active", "dob_raw", "dob",
                     "gender_raw", "gender"))
 
@@ -134,9 +151,9 @@ def stage_procedure(lines: DataFrame, params: RunParams) -> DataFrame:
                          "required" if params.terminology is None else "unknown_code",
                          F.col("revenue_code_raw")),
     ])
-    survivor = ascending_text(("SVC_FR_DT", "SVC_TO_DT", "PRC_VERS_TYP_ID", "CLAIM_HOSP_REV_CD",
-                               "PRC1_MODR_CD", "PRC2_MODR_CD", "PRC3_MODR_CD", "PRC4_MODR_CD"))
-    return _finish(df, "procedure", CLINICAL_KEY, survivor, (
+    survivor = ("SVC_FR_DT", "SVC_TO_DT", "PRC_VERS_TYP_ID", "CLAIM_HOSP_REV_CD",
+                "PRC1_MODR_CD", "PRC2_MODR_CD", "PRC3_MODR_CD", "PRC4_MODR_CD")
+    return _finish(df, params, "procedure", CLINICAL_KEY, survivor, (
         "source_org_oid", "source_consumer_id", "start_date_raw", "start_date", "to_date_raw", "to_date",
         "code_raw", "code", "code_system_raw", "code_system", "revenue_code_raw", "revenue_code",
         "desc", "source_desc", "mod"))
@@ -167,7 +184,7 @@ def _stage_diagnosis(lines: DataFrame, params: RunParams, entity: str, code_col:
         *_date_errors(start_col, to_col, to_required=to_required),
         _code_error(code_col),
     ])
-    return _finish(df, entity, CLINICAL_KEY, ascending_text((start_col, to_col)), DIAGNOSIS_COLUMNS)
+    return _finish(df, params, entity, CLINICAL_KEY, (start_col, to_col), DIAGNOSIS_COLUMNS)
 
 
 def stage_problem(lines: DataFrame, params: RunParams) -> DataFrame:
@@ -199,7 +216,7 @@ def stage_drug(lines: DataFrame, params: RunParams) -> DataFrame:
     df = df.withColumns({"code": F.col("t_code"), "code_system": F.col("t_code_system"),
                          "desc": F.col("t_desc")})
     df = _validate(df, [*_date_errors("SVC_FR_DT", "SVC_TO_DT", to_required=False), _code_error("NDC_CD")])
-    return _finish(df, "drug", CLINICAL_KEY, ascending_text(("SVC_FR_DT", "SVC_TO_DT")), (
+    return _finish(df, params, "drug", CLINICAL_KEY, ("SVC_FR_DT", "SVC_TO_DT"), (
         "source_org_oid", "source_consumer_id", "start_date_raw", "start_date", "to_date_raw", "to_date",
         "code_raw", "code", "code_system_raw", "code_system", "desc", "source_desc",
         "strength_raw", "strength", "form_raw", "form", "classification_raw", "classification"))
@@ -217,7 +234,7 @@ def stage_cost(lines: DataFrame, params: RunParams) -> DataFrame:
     df = _validate(df, [rules.error_when(F.col("paid_amount").isNull(), "SVC_CRGD_AMT", "invalid_amount",
                                          F.col("paid_amount_raw"))])
     key = ("source_org_oid", "source_consumer_id", "claim_identifier", "service_number", "paid_amount")
-    return _finish(df, "cost", key, ascending_text(("paid_amount_raw",)), (
+    return _finish(df, params, "cost", key, ("paid_amount_raw",), (
         "source_org_oid", "source_consumer_id", "claim_identifier", "service_number",
         "paid_amount_raw", "paid_amount"))
 
@@ -278,8 +295,8 @@ def stage_claim(lines: DataFrame, params: RunParams) -> DataFrame:
         for raw, value in (("SVC_TO_DT", "end_date"), ("HOSP_ADMT_DT", "admission_date"),
                            ("HOSP_DISCHG_DT", "discharge_date"))
     ])
-    survivor = [F.col("SVC_NBR").try_cast("bigint").asc_nulls_last(), *ascending_text(CLAIM_SOURCE_ORDER)]
-    return _finish(df, "claim", ("source_org_oid", "source_consumer_id", "claim_identifier"), survivor, (
+    survivor = (F.col("SVC_NBR").try_cast("bigint"), *CLAIM_SOURCE_ORDER)
+    return _finish(df, params, "claim", ("source_org_oid", "source_consumer_id", "claim_identifier"), survivor, (
         "source_org_oid", "source_consumer_id", "payer_name", "payer_id", "plan_name", "plan_id",
         "claim_identifier", "service_number", "type_raw", "type", "sub_type_raw", "sub_type",
         "start_date_raw", "start_date", "end_date_raw", "end_date", "admission_date_raw", "admission_date",
