@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS = QUERY_ROWS = 8192
+FEW_ROWS = 8192
+COMPONENTS = 1 << 22  # of one side of a task: 32 MB as floats
 SCALE = 64
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _EXACT = 2.0 ** 53
@@ -70,6 +71,19 @@ class Shard:
         return self.ids[alive[top]], score[top]
 
 
+def _blocks(rows: DataFrame) -> int:
+    """Into how many blocks to deal vectors.
+
+    Each block of one side meets each of the other, so a vector travels once per block
+    there: the fewer, the better. A block grows until every core has one, and no further
+    than ``COMPONENTS`` allows for the widest vector.
+    """
+    count, width = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = max(1, min(COMPONENTS // width, max(FEW_ROWS, -(-count // cores))))
+    return max(1, -(-count // size))
+
+
 def _search(k: int):
     def run(key: tuple, vectors: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
@@ -95,8 +109,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     floor(64 * x). Ties go to smaller ids. Rows with a null id, a null or empty vector, or
     a null or non-finite component take no part. Missing trailing components count as 0.
     Rows that repeat an id are candidates each. A score beyond a long is cut to its range.
-    Shards and query blocks have a bounded number of rows, so a task holds one of each
-    however large the tables are.
+    Shards and query blocks have a bounded number of components, so a task holds one of each
+    however large the tables are and however wide the vectors.
     """
     def usable(df: DataFrame) -> DataFrame:
         value = F.col("embedding").cast("array<double>")
@@ -105,7 +119,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
             F.col("vec_id").isNotNull() & (F.size(value) > 0) & finite)
 
     vectors, queries = usable(vectors), usable(queries)
-    shards, sets = max(1, -(-vectors.count() // SHARD_ROWS)), max(1, -(-queries.count() // QUERY_ROWS))
+    shards, sets = _blocks(vectors), _blocks(queries)
 
     def dealt(df: DataFrame, own: str, own_n: int, other: str, other_n: int) -> DataFrame:
         return df.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(own_n)).alias(own),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +101,35 @@ def test_an_id_labelled_very_often_counts_once(spark):
     often = once.union(spark.range(100_000).selectExpr("1L as doc_id", "1 as toxic"))
     a, b = (sorted(map(tuple, toxicity.score(docs, toxicity.learn(docs, labels)).collect())) for labels in (once, often))
     assert a == b and all((score >= 0.5) == (i % 2 == 1) for i, score in a)
+
+
+def plain_mixture(words: list[list[float]]) -> list[float]:
+    """One text's language shares, word by word."""
+    def fitted(allowed):
+        share = [1 / len(allowed) if j in allowed else 0.0 for j in range(len(words[0]))]
+        for _ in range(language.STEPS):
+            parts = [[w * s for w, s in zip(word, share)] for word in words]
+            share = [sum(p[j] / sum(p) for p in parts) / len(words) for j in range(len(share))]
+        return share, sum(math.log(sum(w * s for w, s in zip(word, share))) for word in words)
+
+    everything, _ = fitted(range(len(words[0])))
+    order = sorted(range(len(everything)), key=lambda j: -everything[j])
+    best, fit = fitted(order[:1])
+    for n in range(2, len(order) + 1):
+        more, better = fitted(order[:n])
+        if better - fit <= math.log(len(words) + 1) / 2:
+            break
+        best, fit = more, better
+    return best
+
+
+def test_language_shares_equal_those_of_a_plain_loop():
+    draw = np.random.default_rng(6)
+    texts = []
+    for n in range(1, 60):
+        words = draw.uniform(0.01, 0.5, (n, 4))
+        words[np.arange(n), draw.choice(4, n, p=[0.6, 0.3, 0.1, 0])] = 1
+        texts.append(words)
+    found = language.mixtures(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    assert np.allclose(found, [plain_mixture(t.tolist()) for t in texts], atol=1e-9)
+    assert {1, 2} <= set((found > 0).sum(axis=1).tolist())

@@ -5,10 +5,15 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+
+from claimflow.llm import vector_search
 from claimflow.llm.vector_search import top_k
 
 
-def test_results_equal_those_of_all_products(spark):
+@pytest.mark.parametrize("components", [vector_search.COMPONENTS, 24 * 20])
+def test_results_equal_those_of_all_products(spark, monkeypatch, components):
+    monkeypatch.setattr(vector_search, "COMPONENTS", components)  # the smaller one makes many shards and blocks
     draw = random.Random(4)
     rows = [(i, [draw.uniform(-1, 1) for _ in range(24)]) for i in range(600)]
     rows += [(1000 + i, list(rows[i % 7][1])) for i in range(60)]  # ties
