@@ -13,15 +13,17 @@ def connected_components(work: Workspace, links: DataFrame, name: str = "compone
 
     Alternates two steps until nothing changes: every node passes the smallest
     node it knows to its larger neighbours, then to its smaller ones. Both are
-    a minimum per node and a join, so a node with very many links is summed up
-    before the shuffle and never gathered. The number of steps grows with the
-    logarithm of the longest chain.
+    a minimum per node and a join. The minima are written before they are joined:
+    Spark then knows their size, and splits a node with very many links over tasks,
+    which it can't do where a join reads an aggregate directly. The number of steps
+    grows with the logarithm of the longest chain.
     """
-    def star(edges: DataFrame, large: bool) -> DataFrame:
+    def star(edges: DataFrame, large: bool, step: int) -> DataFrame:
         # edges hold u > v
         both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         source = both if large else edges
-        least = source.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
+        least = work.save(source.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u")),
+                          f"{name}-{'larger' if large else 'smaller'}-{step}")
         near = source.filter("v > u") if large else edges
         passed = near.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         own = least.select("u", F.col("m").alias("v"))
@@ -35,7 +37,8 @@ def connected_components(work: Workspace, links: DataFrame, name: str = "compone
         if now == before:
             break
         before, step = now, step + 1
-        edges = work.save(star(star(edges, True), False), f"{name}-{step}")
+        passed = work.save(star(edges, True, step), f"{name}-passed-{step}")
+        edges = work.save(star(passed, False, step), f"{name}-{step}")
     roots = edges.select(F.col("v").alias("id")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
         roots.select("id", F.col("id").alias("component")))
