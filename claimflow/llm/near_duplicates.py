@@ -225,20 +225,22 @@ def _block_links(percent: int):
     return run
 
 
-def blocks(groups: DataFrame, labels: DataFrame) -> DataFrame:
+def blocks(work: Workspace, groups: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     """Deal the members of groups that hold several components into blocks of bounded size.
 
     ``groups`` holds ``band, id``, ``labels`` the component of every linked id. All but the
-    members of a group's largest component ask; everybody answers.
+    members of a group's largest component ask; everybody answers. What is known of each
+    group is written as table ``name`` before it is joined, so Spark can split a group that
+    holds very many documents.
     """
     labelled = groups.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = sizes.groupBy("band").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"),
         F.max("n").alias("most")).filter("most < n")
-    dealt = labelled.join(mixed.select(
+    dealt = labelled.join(work.save(mixed.select(
         "band", "largest", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"),
-        F.ceil((F.col("n") - F.col("most")) / BLOCK_ROWS).alias("turns")), "band")
+        F.ceil((F.col("n") - F.col("most")) / BLOCK_ROWS).alias("turns")), name), "band")
     answers = dealt.select("band", F.expr("pmod(xxhash64(id), blocks)").alias("block"),
                            F.explode(F.expr("sequence(0L, turns - 1)")).alias("asking"), "id", "component",
                            F.lit(False).alias("asks"))
@@ -284,7 +286,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
 
     banded = nodes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
-    members = work.save(banded.join(shared.drop("last"), "band"), "members")
+    members = work.save(banded.join(work.save(shared.drop("last"), "shared-bands"), "band"), "members")
 
     def side(x: str) -> DataFrame:
         return nodes.select(F.col("id").alias(x), F.col("registers").alias(f"registers_{x}"), F.col("n_shingles").alias(f"n_{x}"))
@@ -301,11 +303,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     labels = work.save(connected_components(work, links, "first-components"), "first-labels")
 
     # First by registers, band by band, then by full sets, each document in one group only.
-    sketched = blocks(members.drop("pivot"), labels).join(nodes.select("id", "registers", F.col("n_shingles").alias("n")), "id")
+    sketched = blocks(work, members.drop("pivot"), labels, "mixed-bands").join(nodes.select("id", "registers", F.col("n_shingles").alias("n")), "id")
     near = work.save(together(sketched).mapInArrow(_plausible_groups(least), "a bigint, b bigint").distinct(), "near")
     groups = work.save(connected_components(work, near, "near-groups").withColumnRenamed("component", "band"), "groups")
     sets = sets_of(groups.select("id"), "sets-of-groups")
-    more = work.save(together(blocks(groups, labels).join(sets, "id")).mapInArrow(
+    more = work.save(together(blocks(work, groups, labels, "mixed-groups").join(sets, "id")).mapInArrow(
         _block_links(similarity_percent), "a bigint, b bigint").distinct(), "more-links")
     if not more.isEmpty():
         labels = work.save(connected_components(work, links.union(more), "components"), "labels")
