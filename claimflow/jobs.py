@@ -607,6 +607,11 @@ def stage_claim_restated(spark: SparkSession, root: str) -> DataFrame:
     return costs.restated_lines(J.known_patient_lines(f["claim"], f["patient"]), DEMO_RUN)
 
 
+def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How many claim lines of each delivery are new, late, changed or merely repeated."""
+    return costs.delivery_changes(S.read_feed(spark, root, "claim"))
+
+
 def payer_cost_report(spark: SparkSession, root: str) -> DataFrame:
     """Current charges per payer and service month, with subtotals."""
     f = _feeds(spark, root, "claim", "patient", "plan")

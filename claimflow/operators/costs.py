@@ -1,4 +1,4 @@
-"""Charges that change between deliveries: the current cost table, restated lines, totals, outliers and what is still to come.
+"""Charges that change between deliveries: the current cost table, restated lines, what each delivery brought, totals, outliers and what is still to come.
 
 A service line is delivered again when its charge changes. The latest delivery month
 holds; if that month has several charges, the smallest as text.
@@ -63,6 +63,33 @@ def restated_lines(lines: DataFrame, params: RunParams) -> DataFrame:
         F.lit(params.run_date).cast("date").alias("date_created"))
 
 
+def delivery_changes(lines: DataFrame) -> DataFrame:
+    """What each delivery month brought: lines that are new, changed or merely repeated, one row per month.
+
+    A record is a claim, service line and diagnosis position. The first month that delivers
+    it makes it new, and late if its service date lies in an earlier month. In later months it
+    is changed if its charge differs from that of the delivery before, where no valid charge
+    also counts as a value. All other lines are repeated, so the three add up to ``lines``.
+    ``charge_change`` adds up what changed records cost more than before, where both charges are valid.
+    """
+    key = ("PATIENT_ID", "CLAIM_ID", "SVC_NBR", "DIAG_CD_POSN_NBR")
+    charge = F.when(rules.amount("SVC_CRGD_AMT").isNotNull(), F.col("SVC_CRGD_AMT"))
+    months = lines.groupBy(*key, "MONTH_ID").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(charge).alias("raw"), F.min(rules.parse_date("SVC_DT")).alias("served"))
+    record = Window.partitionBy(*key).orderBy("MONTH_ID")
+    told = months.withColumn("paid", rules.amount("raw")).select(
+        F.col("MONTH_ID").alias("month_id"), "lines", "paid", F.lag("paid").over(record).alias("before"),
+        F.date_format("served", "yyyyMM").alias("served"), (F.row_number().over(record) == 1).alias("new"))
+    changed = ~F.col("new") & ~F.col("paid").eqNullSafe(F.col("before"))
+    more = F.sum(F.when(changed, F.col("paid") - F.col("before")))
+    counts = told.groupBy("month_id").agg(
+        F.sum("lines").alias("lines"), F.count_if("new").alias("new_lines"),
+        F.count_if(F.col("new") & (F.col("served") < F.col("month_id"))).alias("late_lines"),
+        F.count_if(changed).alias("changed_lines"), F.coalesce(more, F.lit(0)).cast("decimal(28,2)").alias("charge_change"))
+    return counts.select("month_id", "lines", "new_lines", "late_lines", "changed_lines",
+                         (F.col("lines") - F.col("new_lines") - F.col("changed_lines")).alias("repeated_lines"), "charge_change")
+
+
 def _measures() -> list:
     return [F.count(F.lit(1)).alias("service_lines"), F.count_distinct("source_consumer_id").alias("patients"),
             F.sum("paid_amount").alias("charged")]

@@ -643,6 +643,20 @@ FROM latest l WHERE EXISTS (
     SELECT 1 FROM charged e WHERE e.PATIENT_ID = l.PATIENT_ID AND e.CLAIM_ID = l.CLAIM_ID AND e.SVC_NBR = l.SVC_NBR
       AND e.DIAG_CD_POSN_NBR IS NOT DISTINCT FROM l.DIAG_CD_POSN_NBR AND e.MONTH_ID < l.MONTH_ID AND e.paid <> l.paid)"""
 
+DELIVERY_CHANGES = f"""
+WITH months AS (
+  SELECT PATIENT_ID AS p, CLAIM_ID AS c, SVC_NBR AS s, coalesce(DIAG_CD_POSN_NBR, '-') AS d, MONTH_ID AS m, count(*) AS n,
+         arg_min({_amount('SVC_CRGD_AMT')}, SVC_CRGD_AMT) FILTER ({_amount('SVC_CRGD_AMT')} IS NOT NULL) AS paid,
+         strftime(min({_date('SVC_DT')}), '%Y%m') AS served
+  FROM claim_lines GROUP BY ALL),
+told AS (SELECT a.*, b.m IS NULL AS fresh, b.m IS NOT NULL AND a.paid IS DISTINCT FROM b.paid AS changed, a.paid - b.paid AS more
+         FROM months a ASOF LEFT JOIN months b ON a.p = b.p AND a.c = b.c AND a.s = b.s AND a.d = b.d AND a.m > b.m)
+SELECT m AS month_id, CAST(sum(n) AS BIGINT) AS lines, count(*) FILTER (fresh) AS new_lines,
+       count(*) FILTER (fresh AND served < m) AS late_lines, count(*) FILTER (changed) AS changed_lines,
+       CAST(sum(n - (fresh OR changed)::INT) AS BIGINT) AS repeated_lines,
+       CAST(coalesce(sum(more) FILTER (changed), 0) AS DECIMAL(28,2)) AS charge_change
+FROM told GROUP BY m"""
+
 PAYER_COST_REPORT = f"""
 WITH {_CHARGED},
 payers AS (SELECT PLAN_ID, min(IMS_PAYER_ID) AS payer_id FROM health_plans GROUP BY 1),
@@ -711,6 +725,7 @@ QUERIES = {
     "join_provider_tier": JOIN_PROVIDER_TIER,
     "merge_cost_deliveries": MERGE_COST_DELIVERIES,
     "stage_claim_restated": STAGE_CLAIM_RESTATED,
+    "delivery_changes": DELIVERY_CHANGES,
     "payer_cost_report": PAYER_COST_REPORT,
     "hospital_stays": HOSPITAL_STAYS,
     "stage_claim": STAGE_CLAIM,

@@ -1,10 +1,10 @@
-"""Tiers, restated charges and payer totals, against plain loops over small made-up deliveries."""
+"""Tiers, restated charges, what deliveries brought and payer totals, against plain loops over small made-up deliveries."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 from claimflow.operators import costs, tiers
@@ -44,6 +44,31 @@ def test_restated_lines_are_those_whose_earlier_charges_differ(spark):
     assert 0 < len(found) == len(expected) < len(by_key)
 
 
+def test_each_delivery_tells_what_is_new_changed_or_repeated(spark):
+    lines = delivered(3, 200)
+    records = defaultdict(lambda: defaultdict(list))
+    for line in lines:
+        records[line["PATIENT_ID"], line["CLAIM_ID"], line["SVC_NBR"], line["DIAG_CD_POSN_NBR"]][line["MONTH_ID"]].append(line)
+    expected = {m: Counter(lines=sum(line["MONTH_ID"] == m for line in lines)) for m in MONTHS}
+    for months in records.values():
+        before = "new"
+        for month, rows in sorted(months.items()):
+            raw = min((r["SVC_CRGD_AMT"] for r in rows if valid(r)), default=None)
+            paid = None if raw is None else Decimal(raw)
+            served = min((r["SVC_DT"][:6] for r in rows if r["SVC_DT"] != "20231399"), default=month)
+            count = expected[month]
+            if before == "new":
+                count.update(new=1, late=served < month)
+            elif paid != before:
+                count.update(changed=1, more=0 if None in (paid, before) else paid - before)
+            before = paid
+    found = costs.delivery_changes(claim_lines(spark, lines)).collect()
+    assert {r["month_id"]: tuple(r)[1:] for r in found} == {
+        m: (c["lines"], c["new"], c["late"], c["changed"], c["lines"] - c["new"] - c["changed"], c["more"]) for m, c in expected.items()}
+    assert all(sum(r[c] for r in found) for c in ("late_lines", "changed_lines", "repeated_lines"))
+    assert costs.delivery_changes(claim_lines(spark, lines).limit(0)).count() == 0
+
+
 def test_payer_totals_count_each_service_line_once(spark):
     current = {}
     last = "~"  # NULLs come last
