@@ -30,12 +30,16 @@ def alike_names(people: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of ``people (person, zip, last, first)`` in one ZIP area whose names differ by a character at most each.
 
     Only people who share a variant of both names are compared. How many can is limited by the
-    length of the names and the alphabet, however many people live in an area.
+    length of the names and the alphabet, however many people live in an area. First names are
+    varied only where a variant of the last name is shared, which few are. Variants take many
+    times the room of the names, more than Spark expects, so the joins are told not to broadcast them.
     """
-    keys = people.withColumn("l", F.explode(_variants("last"))).withColumn("f", F.explode(_variants("first")))
+    by_last = people.withColumn("l", F.explode(_variants("last")))
+    shared = by_last.groupBy("zip", "l").agg(F.count(F.lit(1)).alias("people")).filter("people > 1")
+    keys = by_last.join(shared.hint("merge"), ["zip", "l"], "left_semi").withColumn("f", F.explode(_variants("first")))
     other = keys.select("zip", "l", "f", *[F.col(c).alias(f"other_{c}") for c in ("person", "last", "first")])
     close = [F.levenshtein(F.col(c), F.col(f"other_{c}")) <= 1 for c in ("last", "first")]
-    return keys.join(other, ["zip", "l", "f"]).filter(F.col("person") < F.col("other_person")).filter(close[0] & close[1]).select(
+    return keys.join(other.hint("merge"), ["zip", "l", "f"]).filter(F.col("person") < F.col("other_person")).filter(close[0] & close[1]).select(
         F.col("person").alias("a"), F.col("other_person").alias("b")).distinct()
 
 

@@ -78,6 +78,12 @@ def test_listings_of_one_practitioner_get_one_id(spark):
     assert len(found) == len(group)
 
 
+def test_variants_of_names_are_not_broadcast(spark, capsys):
+    people = spark.createDataFrame([("1", "z", "meyer", "ann"), ("2", "z", "meier", "anna")], "person string, zip string, last string, first string")
+    practitioners.alike_names(people).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_ranks_solve_their_equations(spark):
     draw = random.Random(3)
     lines = [(f"q{draw.randrange(12)}", f"q{draw.randrange(20)}", f"P{draw.randrange(9)}") for _ in range(150)] + [("q1", "unknown", "P1"), (None, "q1", "P1")]
