@@ -38,13 +38,16 @@ def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> Da
 
 
 def text_order(cols: Iterable[str]) -> Column:
-    """A struct ordering rows by ``cols`` as text, ascending, NULLs last, column by column.
+    """One text that orders rows by ``cols`` as text, ascending, NULLs last, column by column.
 
-    Each column becomes a pair (is NULL, value), so a NULL sorts after every
-    value and two NULLs tie; the struct compares pair by pair.
+    A value starts with ``a`` and ends with the smallest character, so that it comes before all
+    that it begins; a NULL is ``b``. A value's own two smallest characters are written as two.
+    A single text takes a fraction of the room of a struct with a field or two per column.
     """
-    return F.struct(*[F.struct(F.col(c).isNull().alias(f"n{i}"), F.col(c).cast("string").alias(f"v{i}"))
-                      for i, c in enumerate(cols)])
+    def part(c: str) -> Column:
+        text = F.replace(F.replace(F.col(c).cast("string"), F.lit("\x01"), F.lit("\x01\x02")), F.lit("\x00"), F.lit("\x01\x01"))
+        return F.coalesce(F.concat(F.lit("a"), text, F.lit("\x00")), F.lit("b"))
+    return F.concat(*[part(c) for c in cols])
 
 
 def count_and_first(df: DataFrame, key: Sequence[str], order_cols: Sequence[str],
