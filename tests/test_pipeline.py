@@ -6,6 +6,7 @@ repeated keys, so every de-duplication and error path is exercised.
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 import json
 import os
@@ -17,7 +18,7 @@ from claimflow import jobs
 from claimflow.operators import costs
 from claimflow.operators import entities as E
 from claimflow.operators import enrich as J
-from claimflow.operators.dedupe import ascending_text, count_and_first
+from claimflow.operators.dedupe import ascending_text, count_and_first, text_order
 from claimflow.operators.limits import first_rows
 from claimflow.plans import pipeline
 from claimflow.plans import publish as P
@@ -238,6 +239,34 @@ def test_count_and_first_orders_text_with_nulls_last(spark):
     assert got == {"k": (4, "r3"), "j": (1, "r4"), None: (2, "r6")}
 
 
+def test_first_text_is_chosen_column_by_column_whatever_its_characters(spark):
+    # Made-up rows: values that begin one another, hold control characters or look like separators.
+    values = [None, "", "a", "ab", "b", "\x00", "\x00a", "\x01", "\x01\x01", "\x02", "a\x00", "a\x01", "\U0010ffff"]
+    rows = [(a, b) for a in values for b in values]
+    df = spark.createDataFrame(rows, "a string, b string")
+    found = [tuple(r) for r in df.coalesce(1).sortWithinPartitions(text_order(("a", "b"))).collect()]
+    assert found == sorted(rows, key=lambda r: [(v is None, (v or "").encode()) for v in r])
+
+
+def shuffled_columns(df, capsys):
+    """The most columns that a hash exchange of the plan is given."""
+    df.explain("formatted")
+    nodes = re.findall(r"\) Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning", capsys.readouterr().out)
+    return max(map(int, nodes))
+
+
+@pytest.mark.parametrize("stage, most", [("stage_procedure", 14), ("stage_problem", 8), ("stage_cost", 6), ("stage_claim", 19)])
+def test_only_source_columns_are_shuffled_to_find_a_key_s_row(spark, odd, capsys, stage, most):
+    assert shuffled_columns(getattr(jobs, f"_staged_{stage[6:]}")(spark, odd), capsys) <= most
+
+
+def test_errors_are_written_without_a_shuffle_of_their_own(spark, tmp_path, monkeypatch):
+    hints = []
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda df, *a: hints.append(a) or df)
+    P.write_errors(error_table(spark, "patient", "cost"), str(tmp_path / "error"), "T1", "b-1")
+    assert not hints
+
+
 def test_clustered_procedures_sit_together_in_order(spark, odd):
     rows = [r.asDict() for r in jobs.cluster_and_sort(spark, odd).collect()]
     parts = {}
