@@ -143,3 +143,17 @@ def test_surrogate_ids_differ_across_entities_and_repeat_across_runs(spark):
     first = df.select(surrogate_id("problem", "x"), surrogate_id("admitting_diagnosis", "x")).first()
     again = df.repartition(3).select(surrogate_id("problem", "x")).first()
     assert first[0] != first[1] and first[0] == again[0]
+
+
+def test_error_lists_hold_what_failed_in_order_and_are_compiled(spark, capsys):
+    rows = spark.createDataFrame([("a", "b"), (None, "b"), ("a", None), (None, None)], "x string, y string")
+    problems = [rules.error_when(F.col(c).isNull(), c, "required", F.lit(c * 2)) for c in ("y", "x")]
+    checked = rows.select(rules.collect(*problems).alias("errors"), rules.none_of(*problems).alias("none"), rules.pack("y", "x").alias("packed"))
+    got = checked.collect()
+    assert [[(e["column"], e["value"]) for e in r["errors"]] for r in got] == [[], [("x", "xx")], [("y", "yy")], [("y", "yy"), ("x", "xx")]]
+    assert [r["none"] for r in got] == [True, False, False, False]
+    assert [r["packed"] for r in got] == [["b", "a"], ["b"], ["a"], []]
+    assert checked.schema["errors"].dataType == rules.ERRORS_TYPE
+    spark.range(4).select(F.when(F.col("id") > 1, F.col("id").cast("string")).alias("x")).select(
+        rules.pack("x"), rules.collect(rules.error_when(F.col("x").isNull(), "x", "required", F.col("x")))).explain()
+    assert "*(1) Project" in capsys.readouterr().out

@@ -36,7 +36,9 @@ def test_files_in_any_order_with_a_stop_between_give_the_tables_of_one_run(spark
         return {r[0]: r[1] for r in report.collect()}
 
     parts[2].coalesce(1).write.parquet(f"{tmp_path}/watched/c")
-    first = run()
+    with monkeypatch.context() as single:
+        single.setattr(E, "merge_staged", lambda *_: 1 / 0)  # one delivery has nothing to be merged with
+        first = run()
     assert 0 < first["claim"] <= at_once["claim"] and first["cost"] < at_once["cost"]
 
     parts[0].coalesce(1).write.parquet(f"{tmp_path}/watched/a")
