@@ -22,6 +22,7 @@ from claimflow.operators.dedupe import ascending_text, count_and_first, text_ord
 from claimflow.operators.limits import first_rows
 from claimflow.plans import pipeline
 from claimflow.plans import publish as P
+from claimflow.session import Workspace
 from claimflow.sources import feeds as S
 from tables import bag, data_dir
 
@@ -310,3 +311,13 @@ def test_deliveries_merge_in_any_order_and_twice(spark, odd, feeds):
     forward = costs.merge_costs(costs.current_costs(early), late)
     backward = costs.merge_costs(costs.merge_costs(costs.current_costs(late), early), late)
     assert bag(forward.collect()) == bag(backward.collect())
+
+
+def test_working_tables_hold_no_ids_and_no_copy_of_practitioners(spark, staged, tmp_path):
+    entities = {k: staged[k] for k in ("problem", "cost", "practitioner")}
+    saved = pipeline.save_staged(Workspace(spark, "staged", str(tmp_path)), entities)
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["cost", "problem"]
+    for entity in ("cost", "problem"):
+        assert "id" not in spark.read.parquet(f"{tmp_path}/{entity}").columns
+        assert saved[entity].columns == staged[entity].columns
+        assert bag(saved[entity].collect()) == bag(staged[entity].collect())
