@@ -18,6 +18,7 @@ from claimflow import jobs
 from claimflow.operators import costs
 from claimflow.operators import entities as E
 from claimflow.operators import enrich as J
+from claimflow.operators.clustering import bring_together, crowded_keys
 from claimflow.operators.dedupe import ascending_text, count_and_first, text_order
 from claimflow.operators.limits import first_rows
 from claimflow.plans import pipeline
@@ -261,6 +262,33 @@ def test_only_source_columns_are_shuffled_to_find_a_key_s_row(spark, odd, capsys
     assert shuffled_columns(getattr(jobs, f"_staged_{stage[6:]}")(spark, odd), capsys) <= most
 
 
+def test_lines_together_by_patient_are_staged_without_a_shuffle(spark, feeds, tmp_path, capsys):
+    work = Workspace(spark, "together", str(tmp_path / "work"))
+    lines = pipeline.save_enriched(work, feeds, RUN)[0]
+    for entity, rows in pipeline.stage_lines(lines, RUN).items():
+        rows.explain()
+        assert "Exchange" not in capsys.readouterr().out, entity
+    work.discard()
+
+
+def test_patients_with_many_lines_are_spread_and_give_the_same_tables(spark, feeds, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(pipeline, "CROWDED", 100)
+    rows = feeds["claim"].count()
+    most = feeds["claim"].groupBy("PATIENT_ID").count().filter("count > 100").count()
+    assert 0 < most == len(crowded_keys(feeds["claim"], "PATIENT_ID", rows, 100))
+    spread = {"root": str(tmp_path)}
+    pipeline.curate(spark, feeds, RUN, f"{tmp_path}/tables", f"{tmp_path}/work")
+    for name in pipeline.TABLES:
+        assert bag(table(spark, spread, name).collect()) == bag(table(spark, run, name).collect()), name
+
+
+def test_texts_come_back_from_one_text_whatever_their_characters(spark):
+    # Made-up values with the characters that separate and mark values.
+    values = [None, "", "a", "\x00", "\x01", "\x01e", "\x01m", "\x00\x01m\x00e", "m\x01\x01", "\n é|\\"]
+    df = spark.createDataFrame([(f"k{i}", a, b) for i, a in enumerate(values) for b in values], "k string, a string, b string")
+    assert bag(bring_together(df, "k", 3).collect()) == bag(df.collect())
+
+
 def test_errors_are_written_without_a_shuffle_of_their_own(spark, tmp_path, monkeypatch):
     hints = []
     monkeypatch.setattr(type(spark.range(1)), "hint", lambda df, *a: hints.append(a) or df)
